@@ -156,3 +156,22 @@ def inactive_rate_by_state(shoppers: DataFrame, purchases: DataFrame) -> DataFra
         F.count(F.when(F.col("_bought").isNull(), 1)).alias("n_inactive"),
     )
     return agg.withColumn("inactive_share", F.col("n_inactive") / F.col("n_rows"))
+
+
+def feed_shopper_changes(loaded: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Distinct loaded shopper rows that equal no shopper row, marked new or changed.
+
+    Rows are compared in all seven columns with null equal to null.  A row
+    is ``new`` when no shopper has its person_id, else ``changed``.
+    """
+    candidates = loaded.select(*SHOPPER_COLUMNS).distinct()
+    known = shoppers.select([F.col(c).alias(f"_s_{c}") for c in SHOPPER_COLUMNS]).distinct()
+    same = None
+    for c in SHOPPER_COLUMNS:
+        cond = F.col(c).eqNullSafe(F.col(f"_s_{c}"))
+        same = cond if same is None else same & cond
+    differing = candidates.join(known, same, "left_anti")
+    ids = shoppers.select(F.col("person_id").alias("_known_id")).distinct()
+    marked = differing.join(ids, differing["person_id"] == ids["_known_id"], "left")
+    status = F.when(F.col("_known_id").isNull(), "new").otherwise("changed")
+    return marked.select(*SHOPPER_COLUMNS, status.alias("status"))

@@ -304,3 +304,48 @@ def customer_report_job(spark: SparkSession, folder: str) -> DataFrame:
     from tillscope.operators.report import customer_report
 
     return customer_report(_shoppers(spark, folder), _purchases(spark, folder))
+
+
+# Delivered CSV feeds ------------------------------------------------------------
+
+
+def _feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    from tillscope.sources.tables import read_feed_lines
+
+    return read_feed_lines(spark, folder)
+
+
+def load_shoppers_csv_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Shopper CSV files, bound by their own headers, as the conformed table."""
+    from tillscope.sources.feeds import load_shoppers_csv
+
+    return load_shoppers_csv(_feed_lines(spark, folder))
+
+
+def load_purchases_csv_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase CSV files, bound by their own headers, as the conformed table."""
+    from tillscope.sources.feeds import load_purchases_csv
+
+    return load_purchases_csv(_feed_lines(spark, folder))
+
+
+def quarantine_feed_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected CSV data line with the reason."""
+    from tillscope.sources.feeds import quarantine_feed_lines
+
+    return quarantine_feed_lines(_feed_lines(spark, folder))
+
+
+def csv_scan_inferred_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase CSV files read by header with guessed column types."""
+    from tillscope.sources.feeds import PURCHASE_PREFIX, csv_scan_inferred
+
+    return csv_scan_inferred(_feed_lines(spark, folder), PURCHASE_PREFIX)
+
+
+def feed_shopper_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Re-sent shopper records that are new or differ from the shopper table."""
+    from tillscope.operators.quality import feed_shopper_changes
+    from tillscope.sources.feeds import load_shoppers_csv
+
+    return feed_shopper_changes(load_shoppers_csv(_feed_lines(spark, folder)), _shoppers(spark, folder))
