@@ -18,38 +18,41 @@ from pyspark.sql import functions as F
 # Leading blanks, then a/b/yyyy with one or two digits for a and b.
 DATE_PATTERN = r"^[ \t]*(\d{1,2})/(\d{1,2})/(\d{4})"
 
+# The a/b/yyyy text itself, captured whole.
+DATE_TEXT_PATTERN = r"^[ \t]*(\d{1,2}/\d{1,2}/\d{4})"
+
 # Time of day: H:MM or HH:MM, or HH:MM:SS, with optional blanks around it.
-TIME_PATTERN = r"^[ \t]*(?:(\d{1,2}):(\d{2})|(\d{2}):(\d{2}):(\d{2}))[ \t]*$"
+TIME_PATTERN = r"^[ \t]*(?:\d{1,2}:\d{2}|\d{2}:\d{2}:\d{2})[ \t]*$"
+
+# Day-first and month-first readings of the captured a/b/yyyy text.  Spark's
+# parser is strict, so text that is no real date (30/2/2019) gives null.
+DAY_FIRST_FORMAT = "d/M/yyyy"
+MONTH_FIRST_FORMAT = "M/d/yyyy"
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def date_fields(text) -> tuple[Column, Column, Column]:
-    """The three numbers (a, b, year) of ``a/b/yyyy`` text, or nulls."""
-    t = _col(text)
-    a = F.regexp_extract(t, DATE_PATTERN, 1).try_cast("int")
-    b = F.regexp_extract(t, DATE_PATTERN, 2).try_cast("int")
-    y = F.regexp_extract(t, DATE_PATTERN, 3).try_cast("int")
-    return a, b, y
-
-
-def calendar_date(year: Column, month: Column, day: Column) -> Column:
-    """The date for year, month and day, or null when it is not a real date."""
-    return F.to_date(F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0)))
+def date_text(text) -> Column:
+    """The leading ``a/b/yyyy`` of sale date text, or empty text."""
+    return F.regexp_extract(_col(text), DATE_TEXT_PATTERN, 1)
 
 
 def day_first_date(text) -> Column:
     """Parse day-first sale date text (``5/1/2019`` is 5 January 2019)."""
-    a, b, y = date_fields(text)
-    return calendar_date(y, b, a)
+    return F.try_to_date(date_text(text), DAY_FIRST_FORMAT)
 
 
 def month_first_date(text) -> Column:
     """Parse month-first sale date text (``1/27/2019`` is 27 January 2019)."""
-    a, b, y = date_fields(text)
-    return calendar_date(y, a, b)
+    return F.try_to_date(date_text(text), MONTH_FIRST_FORMAT)
+
+
+def date_fields(text) -> tuple[Column, Column, Column]:
+    """The three numbers (a, b, year) of ``a/b/yyyy`` text, or nulls."""
+    t = _col(text)
+    return tuple(F.regexp_extract(t, DATE_PATTERN, i).try_cast("int") for i in (1, 2, 3))
 
 
 def weekday_name(date) -> Column:
@@ -63,22 +66,18 @@ def year_month(date) -> Column:
 
 
 def time_parts(text) -> tuple[Column, Column, Column]:
-    """Hour, minute and second of time-of-day text; nulls when unreadable."""
-    t = _col(text)
-    ok = t.rlike(TIME_PATTERN)
-
-    def grp(i):
-        return F.regexp_extract(t, TIME_PATTERN, i).try_cast("int")
+    """Hour, minute and second of time-of-day text; all null when unreadable.
 
-    hour = F.coalesce(grp(1), grp(3))
-    minute = F.coalesce(grp(2), grp(4))
-    second = F.coalesce(grp(5), F.lit(0))
-    valid = ok & hour.between(0, 23) & minute.between(0, 59) & second.between(0, 59)
-    return (
-        F.when(valid, hour),
-        F.when(valid, minute),
-        F.when(valid, second),
-    )
+    The text must be ``H:MM``, ``HH:MM`` or ``HH:MM:SS`` (blanks around are
+    allowed) with hour 0-23 and minute and second 0-59.
+    """
+    t = _col(text)
+    parts = F.split(F.regexp_replace(t, r"^[ \t]+|[ \t]+$", ""), ":")
+    h = F.get(parts, 0).try_cast("int")
+    m = F.get(parts, 1).try_cast("int")
+    s = F.coalesce(F.get(parts, 2).try_cast("int"), F.lit(0))
+    valid = t.rlike(TIME_PATTERN) & h.between(0, 23) & m.between(0, 59) & s.between(0, 59)
+    return F.when(valid, h), F.when(valid, m), F.when(valid, s)
 
 
 def hour_of_day(text) -> Column:
@@ -89,16 +88,18 @@ def hour_of_day(text) -> Column:
 def sale_timestamp(date, time_text, midnight_default: bool) -> Column:
     """The sale instant in UTC from a parsed date and time-of-day text.
 
+    Built as seconds since the epoch, so no session time zone is involved.
     With ``midnight_default`` a missing or unreadable time counts as 00:00;
     otherwise such rows get null.
     """
-    d = _col(date)
     h, m, s = time_parts(time_text)
+    seconds_into_day = h * 3600 + m * 60 + s
     if midnight_default:
-        valid = h.isNotNull()
-        h = F.when(valid, h).otherwise(F.lit(0))
-        m = F.when(valid, m).otherwise(F.lit(0))
-        s = F.when(valid, s).otherwise(F.lit(0))
-    return F.try_make_timestamp(
-        F.year(d), F.month(d), F.dayofmonth(d), h, m, s, F.lit("UTC")
-    )
+        seconds_into_day = F.coalesce(seconds_into_day, F.lit(0))
+    epoch_seconds = F.unix_date(_col(date)).cast("bigint") * 86400 + seconds_into_day
+    return F.timestamp_seconds(epoch_seconds)
+
+
+def calendar_date(year: Column, month: Column, day: Column) -> Column:
+    """The date for year, month and day, or null when it is not a real date."""
+    return F.try_to_date(F.concat_ws("-", year, month, day), "y-M-d")

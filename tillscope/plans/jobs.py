@@ -349,3 +349,27 @@ def feed_shopper_changes_job(spark: SparkSession, folder: str) -> DataFrame:
     from tillscope.sources.feeds import load_shoppers_csv
 
     return feed_shopper_changes(load_shoppers_csv(_feed_lines(spark, folder)), _shoppers(spark, folder))
+
+
+# Ordered per-customer operators -------------------------------------------------
+
+
+def purchase_sequence_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's dated purchases numbered in sale order."""
+    from tillscope.operators.ordering import purchase_sequence
+
+    return purchase_sequence(read_purchases(spark, folder))
+
+
+def running_spend_per_customer_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's cumulative spend after every dated purchase."""
+    from tillscope.operators.ordering import running_spend_per_customer
+
+    return running_spend_per_customer(conform_purchases(read_purchases(spark, folder), keep=("invoice_id", "received_at")))
+
+
+def days_between_purchases_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: distinct sale dates, mean and longest gap between them."""
+    from tillscope.operators.ordering import days_between_purchases
+
+    return days_between_purchases(read_purchases(spark, folder))

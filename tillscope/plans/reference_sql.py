@@ -414,3 +414,30 @@ UNION ALL SELECT 'cap_weekday_total', (SELECT count(*) FROM ({WEDNESDAY_CAP_ROWS
 UNION ALL SELECT 'spend_by_weekday', (SELECT count(*) FROM ({SPEND_BY_WEEKDAY_SQL}))
 UNION ALL SELECT 'join_not_equal', (SELECT count(*) FROM ({NOT_EQUAL_PAIRS_SQL}))
 UNION ALL SELECT 'orphan_purchases', (SELECT count(*) FROM ({ORPHAN_PURCHASES_SQL}))"""
+
+# --- ordered per-customer operators ---------------------------------------------------
+
+_SALE_AT_MIDNIGHT = (
+    f"make_timestamp(year({_day_first('date')}), month({_day_first('date')}), day({_day_first('date')}), "
+    f"coalesce({_hour('time')}, 0), coalesce({_minute('time')}, 0), coalesce({_second('time')}, 0))"
+)
+
+_NUMBERED = f"""
+n AS (SELECT invoice_id, customer_id, received_at, {_SALE_AT_MIDNIGHT} AS sale_at,
+             coalesce(total, 0.0) AS total
+      FROM purchases WHERE customer_id IS NOT NULL AND {_day_first('date')} IS NOT NULL)"""
+
+# Places of fully equal rows are interchangeable, so any tie order gives the same rows.
+PURCHASE_SEQUENCE_SQL = f"""
+WITH {_NUMBERED}
+SELECT invoice_id, customer_id, received_at, sale_at AT TIME ZONE 'UTC' AS sale_at,
+       CAST(row_number() OVER (PARTITION BY customer_id ORDER BY sale_at, invoice_id, received_at) AS INTEGER) AS seq
+FROM n"""
+
+DAYS_BETWEEN_PURCHASES_SQL = f"""
+WITH d AS (SELECT DISTINCT customer_id, {_day_first('date')} AS d FROM purchases
+           WHERE customer_id IS NOT NULL AND {_day_first('date')} IS NOT NULL),
+g AS (SELECT customer_id, d, d - lag(d) OVER (PARTITION BY customer_id ORDER BY d) AS gap FROM d)
+SELECT customer_id, count(*) AS n_dates, (max(d) - min(d)) / (count(*) - 1) AS mean_gap_days,
+       CAST(max(gap) AS INTEGER) AS max_gap_days
+FROM g GROUP BY customer_id HAVING count(*) >= 2"""
