@@ -373,3 +373,34 @@ def days_between_purchases_job(spark: SparkSession, folder: str) -> DataFrame:
     from tillscope.operators.ordering import days_between_purchases
 
     return days_between_purchases(read_purchases(spark, folder))
+
+
+# Approximate reports --------------------------------------------------------------
+
+
+def approx_distinct_customers_by_weekday_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct matched shoppers per weekday."""
+    from tillscope.operators.approx import approx_distinct_customers_by_weekday
+
+    return approx_distinct_customers_by_weekday(_shoppers(spark, folder), _purchases(spark, folder))
+
+
+def approx_distinct_customers_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buying customer ids per month."""
+    from tillscope.operators.approx import approx_distinct_customers_by_month
+
+    return approx_distinct_customers_by_month(read_purchases(spark, folder))
+
+
+def approx_total_quantiles_by_weekday_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of totals per weekday."""
+    from tillscope.operators.approx import approx_total_quantiles_by_weekday
+
+    return approx_total_quantiles_by_weekday(read_purchases(spark, folder))
+
+
+def approx_heavy_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids holding at least 1% of purchase rows."""
+    from tillscope.operators.approx import approx_heavy_customers
+
+    return approx_heavy_customers(read_purchases(spark, folder))
