@@ -32,7 +32,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     # Use the cluster's checkpoint folder when one is configured; tests
     # running without one get a fresh scratch folder.
-    if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
+    if not session.sparkContext.getCheckpointDir() and not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillscope-ckpt-"))
     yield session
 

@@ -97,3 +97,12 @@ def approx_heavy_customers(raw_purchases: DataFrame, share: float = HEAVY_SHARE)
     with_total = counted.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
     shares = with_total.select("customer_id", (F.col("_n") / F.col("_all")).alias("share_est"))
     return shares.where(F.col("share_est") >= share)
+
+
+def hot_customer_ids(raw_purchases: DataFrame, share: float = HEAVY_SHARE) -> list[str]:
+    """The ids of :func:`approx_heavy_customers` as a list, for salting joins.
+
+    At most ``1 / share`` ids can hold ``share`` of the rows each, so the
+    list brought to the driver is bounded whatever the data size.
+    """
+    return [r["customer_id"] for r in approx_heavy_customers(raw_purchases, share).collect()]
