@@ -404,3 +404,36 @@ def approx_heavy_customers_job(spark: SparkSession, folder: str) -> DataFrame:
     from tillscope.operators.approx import approx_heavy_customers
 
     return approx_heavy_customers(read_purchases(spark, folder))
+
+
+# Models ------------------------------------------------------------------------------
+
+
+def ensure_checkpoint_folder(spark: SparkSession) -> None:
+    """Give the session a checkpoint folder when none is configured.
+
+    A cluster names a shared folder in ``spark.checkpoint.dir``, which is
+    used as it is; only a session without one (a local run) gets a fresh
+    scratch folder.
+    """
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir() and not sc.getConf().get("spark.checkpoint.dir", None):
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillscope-checkpoints-"))
+
+
+def customer_segments_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Buying shoppers in four k-means segments of purchase frequency and spend."""
+    from tillscope.operators.models import customer_segments
+
+    ensure_checkpoint_folder(spark)
+    return customer_segments(read_shoppers(spark, folder), _purchases(spark, folder))
+
+
+def predict_loyalty_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Out-of-fold loyalty probability for every distinct shopper id."""
+    from tillscope.operators.models import predict_loyalty
+
+    ensure_checkpoint_folder(spark)
+    return predict_loyalty(read_shoppers(spark, folder), _purchases(spark, folder))
