@@ -57,7 +57,7 @@ def file_lines(files: DataFrame) -> DataFrame:
     starting an empty line.  A carriage return before the newline stays
     part of the line, as it does in stored feed lines.
     """
-    body = F.regexp_replace(F.col("text"), "\n$", "")
+    body = F.regexp_replace(F.col("text"), r"\n\z", "")
     return files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line")).select(
         "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line"
     )
