@@ -24,6 +24,14 @@ DATE_TEXT_PATTERN = r"^[ \t]*(\d{1,2}/\d{1,2}/\d{4})"
 # Time of day: H:MM or HH:MM, or HH:MM:SS, with optional blanks around it.
 TIME_PATTERN = r"^[ \t]*(?:\d{1,2}:\d{2}|\d{2}:\d{2}:\d{2})[ \t]*$"
 
+# The same shapes with hour 0-23 and minute and second 0-59, capturing hour,
+# minute and (for HH:MM:SS) second; the look-ahead admits a one-digit hour
+# only without seconds.
+TIME_CAPTURE = (
+    r"^[ \t]*(?=\d{1,2}:\d{2}[ \t]*$|\d{2}:\d{2}:\d{2}[ \t]*$)"
+    r"([01]?\d|2[0-3]):([0-5]\d)(?::([0-5]\d))?[ \t]*$"
+)
+
 # Day-first and month-first readings of the captured a/b/yyyy text.  Spark's
 # parser is strict, so text that is no real date (30/2/2019) gives null.
 DAY_FIRST_FORMAT = "d/M/yyyy"
@@ -69,15 +77,16 @@ def time_parts(text) -> tuple[Column, Column, Column]:
     """Hour, minute and second of time-of-day text; all null when unreadable.
 
     The text must be ``H:MM``, ``HH:MM`` or ``HH:MM:SS`` (blanks around are
-    allowed) with hour 0-23 and minute and second 0-59.
+    allowed) with hour 0-23 and minute and second 0-59.  One pattern checks
+    the shape and the ranges and captures the three numbers, so each part
+    is a single pattern match and the parts can be combined without
+    repeating a validity test inside every one of them.
     """
     t = _col(text)
-    parts = F.split(F.regexp_replace(t, r"^[ \t]+|[ \t]+$", ""), ":")
-    h = F.get(parts, 0).try_cast("int")
-    m = F.get(parts, 1).try_cast("int")
-    s = F.coalesce(F.get(parts, 2).try_cast("int"), F.lit(0))
-    valid = t.rlike(TIME_PATTERN) & h.between(0, 23) & m.between(0, 59) & s.between(0, 59)
-    return F.when(valid, h), F.when(valid, m), F.when(valid, s)
+    group = lambda i: F.nullif(F.regexp_extract(t, TIME_CAPTURE, i), F.lit(""))
+    minute = group(2).try_cast("int")
+    second = F.when(minute.isNotNull(), F.coalesce(group(3).try_cast("int"), F.lit(0)))
+    return group(1).try_cast("int"), minute, second
 
 
 def hour_of_day(text) -> Column:
