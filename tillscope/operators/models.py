@@ -216,7 +216,7 @@ def loyalty_pipeline() -> Pipeline:
     numeric = VectorAssembler(inputCols=_NUMERIC, outputCol="_num")
     scale = StandardScaler(inputCol="_num", outputCol="_num_scaled", withMean=True, withStd=True)
     features = VectorAssembler(inputCols=["_num_scaled"] + [f"{c}_oh" for c in _CATEGORIES], outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001)
     return Pipeline(stages=[index, onehot, numeric, scale, features, model])
 
 
