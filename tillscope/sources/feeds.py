@@ -102,7 +102,8 @@ def field_by_name(name: str) -> Column:
     return F.when(value != "", value)
 
 
-def _text_as(sql_type: str, text: Column) -> Column:
+def text_as(sql_type: str, text: Column) -> Column:
+    """Field text as ``sql_type``: whole numbers for int, ``true``/``false`` for boolean; else null."""
     if sql_type == "boolean":
         low = F.lower(text)
         return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
@@ -127,7 +128,7 @@ def load_shoppers_csv(feed_lines: DataFrame) -> DataFrame:
     cols = []
     for header, column in SHOPPER_CSV_NAMES.items():
         t = SHOPPER_TYPES[column]
-        cols.append(fill_default(_text_as(t, field_by_name(header)), t).alias(column))
+        cols.append(fill_default(text_as(t, field_by_name(header)), t).alias(column))
     return bound.select(cols)
 
 
@@ -135,7 +136,7 @@ def load_purchases_csv(feed_lines: DataFrame) -> DataFrame:
     """Accepted purchase lines as the conformed thirteen-column purchase table."""
     bound = _bind(feed_lines, PURCHASE_PREFIX, list(PURCHASE_CSV_NAMES)).where(F.col("reason").isNull())
     typed = bound.select(
-        [_text_as(PURCHASE_TYPES[c], field_by_name(h)).alias(c) for h, c in PURCHASE_CSV_NAMES.items()]
+        [text_as(PURCHASE_TYPES[c], field_by_name(h)).alias(c) for h, c in PURCHASE_CSV_NAMES.items()]
     )
     return typed.select(conformed_purchase_columns())
 
@@ -148,7 +149,7 @@ _INFERRED = (
     ("int", lambda t: t.rlike(_INTEGER_TEXT) & t.try_cast("int").isNotNull(), lambda t: t.try_cast("int")),
     ("bigint", lambda t: t.rlike(_INTEGER_TEXT) & t.try_cast("bigint").isNotNull(), lambda t: t.try_cast("bigint")),
     ("double", lambda t: t.try_cast("double").isNotNull(), lambda t: t.try_cast("double")),
-    ("boolean", lambda t: F.lower(t).isin("true", "false"), lambda t: _text_as("boolean", t)),
+    ("boolean", lambda t: F.lower(t).isin("true", "false"), lambda t: text_as("boolean", t)),
 )
 
 

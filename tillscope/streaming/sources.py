@@ -1,5 +1,7 @@
 """Streaming readers for landing folders.
 
+``file_lines`` (re-exported here) splits whole files into numbered lines.
+
 A landing folder receives new files over time.  Spark's file source keeps a
 log of the files it has taken in the query's checkpoint, so after a restart
 it goes on with the files it has not seen, and each file is read once.
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.schemas import RAW_PURCHASES_SCHEMA
+from tillscope.sources.csv_files import file_lines, landed_file_name
 
 
 def purchase_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -21,18 +24,6 @@ def purchase_stream(spark: SparkSession, landing: str, files_per_trigger: int |
     return reader.parquet(landing)
 
 
-# A Hive-style folder ``file_name=<name>`` as Spark's writer lays out files
-# partitioned by name; otherwise the file's own name is used.
-_NAMED_FOLDER = r"file_name=([^/]+)/[^/]*$"
-_BASE_NAME = r"([^/]+)$"
-
-
-def landed_file_name(path) -> "F.Column":
-    """The delivered name of a landed file: its ``file_name=`` folder, else its base name."""
-    from_folder = F.url_decode(F.regexp_extract(path, _NAMED_FOLDER, 1))
-    return F.when(from_folder != "", from_folder).otherwise(F.regexp_extract(path, _BASE_NAME, 1))
-
-
 def feed_file_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
     """Delivered CSV text files as whole files: ``file_name`` and ``text``.
 
@@ -48,16 +39,3 @@ def feed_file_stream(spark: SparkSession, landing: str, files_per_trigger: int |
         landed_file_name(F.col("_metadata.file_path")).alias("file_name"),
         F.col("value").alias("text"),
     )
-
-
-def file_lines(files: DataFrame) -> DataFrame:
-    """Whole files split into ``(file_name, line_no, line)`` rows, lines numbered from 1.
-
-    Lines end at a newline; one final newline ends the file rather than
-    starting an empty line.  A carriage return before the newline stays
-    part of the line, as it does in stored feed lines.
-    """
-    body = F.regexp_replace(F.col("text"), r"\n\z", "")
-    return files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line")).select(
-        "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line"
-    )
