@@ -88,14 +88,13 @@ def approx_heavy_customers(raw_purchases: DataFrame, share: float = HEAVY_SHARE)
     candidates = ids.stat.freqItems(["customer_id"], support).select(
         F.explode("customer_id_freqItems").alias("_cand")
     )
-    total = ids.agg(F.count(F.lit(1)).alias("_all")).withColumn("_one", F.lit(1))
+    total = ids.agg(F.count(F.lit(1))).scalar()
     counted = (
         ids.join(F.broadcast(candidates), ids["customer_id"] == F.col("_cand"), "left_semi")
         .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    with_total = counted.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-    shares = with_total.select("customer_id", (F.col("_n") / F.col("_all")).alias("share_est"))
+    shares = counted.select("customer_id", (F.col("_n") / total).alias("share_est"))
     return shares.where(F.col("share_est") >= share)
 
 

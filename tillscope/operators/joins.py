@@ -79,14 +79,13 @@ def not_equal_multiplicity(shoppers: DataFrame, purchases: DataFrame) -> DataFra
     """
     counted = purchases.where(F.col("customer_id").isNotNull())
     per_id = counted.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_matches"))
-    overall = counted.agg(F.count(F.lit(1)).alias("_all")).withColumn("_one", F.lit(1))
+    # The overall count is one value, computed once as a scalar subquery.
+    overall = counted.agg(F.count(F.lit(1))).scalar()
     with_matches = shoppers.join(per_id, shoppers["person_id"] == per_id["customer_id"], "left")
-    # ``overall`` is one aggregated row, so broadcasting it is always safe.
-    with_total = with_matches.withColumn("_one", F.lit(1)).join(F.broadcast(overall), "_one")
     pairs = F.when(
-        F.col("person_id").isNotNull(), F.col("_all") - F.coalesce(F.col("_matches"), F.lit(0))
+        F.col("person_id").isNotNull(), overall - F.coalesce(F.col("_matches"), F.lit(0))
     ).otherwise(F.lit(0))
-    return with_total.select(*[F.col(c) for c in shoppers.columns], pairs.alias("pairs"))
+    return with_matches.select(*[F.col(c) for c in shoppers.columns], pairs.alias("pairs"))
 
 
 def count_not_equal_pairs(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:

@@ -79,13 +79,14 @@ def customer_rfm(shoppers: DataFrame, purchases: DataFrame, parse=day_first_date
             exact_sum("total").alias("monetary"),
         )
     )
-    # The latest date is a single aggregated row: broadcasting it is bounded.
-    latest = dated.agg(F.max("_d").alias("_latest")).withColumn("_one", F.lit(1))
-    known = _known(per_id, shoppers).withColumn("_one", F.lit(1)).join(F.broadcast(latest), "_one")
+    # The latest date is one value: a scalar subquery computes it once and
+    # hands it to every task, with no join.
+    latest = dated.agg(F.max("_d")).scalar()
+    known = _known(per_id, shoppers)
     return known.select(
         "person_id",
         "last_date",
-        F.datediff("_latest", "last_date").alias("recency_days"),
+        F.datediff(latest, F.col("last_date")).alias("recency_days"),
         "frequency",
         "monetary",
     )
