@@ -132,10 +132,11 @@ def late_purchases(raw_purchases: DataFrame, hours: float = LATE_AFTER_HOURS, pa
     rows without both are left out.
     """
     sale_at = sale_timestamp(parse("date"), "time", midnight_default=False)
-    timed = raw_purchases.select(
-        "invoice_id", "customer_id", sale_at.alias("sale_at"), "received_at"
-    ).where(F.col("sale_at").isNotNull())
+    timed = raw_purchases.select("invoice_id", "customer_id", sale_at.alias("sale_at"), "received_at")
     delay = hours_between(F.col("received_at"), F.col("sale_at"))
+    # A row without a sale instant has no delay, so this one test also
+    # leaves it out; Spark pushes it below the projection, and one test
+    # parses the date and time once rather than once per condition.
     return timed.withColumn("delay_hours", delay).where(F.col("delay_hours") > hours)
 
 

@@ -52,24 +52,30 @@ def date_purchases(purchases: DataFrame, parse=day_first_date) -> DataFrame:
     )
 
 
-def _with_weekday(purchases: DataFrame, parse, amount=None) -> DataFrame:
-    """customer_id, days_of_week and amount of dated purchases."""
-    amt = F.col("total") if amount is None else amount
-    dated = purchases.select(
-        "customer_id",
-        weekday_name(parse("date")).alias("days_of_week"),
-        amt.alias("_amount"),
-    )
-    return dated.where(F.col("days_of_week").isNotNull())
+def _with_weekday(purchases: DataFrame, parse, amount_of=None) -> DataFrame:
+    """customer_id, days_of_week and amount of purchases.
+
+    Rows without a weekday are kept here and their group dropped after
+    aggregating (see :func:`_partials`): a filter on the weekday would be
+    pushed below this projection and parse every date a second time.
+    ``amount_of`` turns the weekday column into the amount; by default the
+    amount is ``total``.
+    """
+    dated = purchases.select("customer_id", "total", weekday_name(parse("date")).alias("days_of_week"))
+    amount = F.col("total") if amount_of is None else amount_of(F.col("days_of_week"))
+    return dated.select("customer_id", "days_of_week", amount.alias("_amount"))
 
 
 def _partials(rows: DataFrame, keys) -> DataFrame:
-    """Per customer id and ``keys``: row count and exact amount sum."""
-    return (
+    """Per customer id and ``keys``: row count and exact amount sum; null keys dropped."""
+    parts = (
         rows.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id", *keys)
         .agg(F.count(F.lit(1)).alias("_n"), decimal_sum("_amount").alias("_sum"))
     )
+    for k in keys:
+        parts = parts.where(F.col(k).isNotNull())
+    return parts
 
 
 def _match(partials: DataFrame, shoppers: DataFrame, shopper_cols=()) -> DataFrame:
@@ -78,8 +84,8 @@ def _match(partials: DataFrame, shoppers: DataFrame, shopper_cols=()) -> DataFra
     return partials.join(s, partials["customer_id"] == s["_pid"], "inner")
 
 
-def _weekday_spend(shoppers: DataFrame, purchases: DataFrame, parse, amount=None) -> DataFrame:
-    parts = _partials(_with_weekday(purchases, parse, amount), ["days_of_week"])
+def _weekday_spend(shoppers: DataFrame, purchases: DataFrame, parse, amount_of=None) -> DataFrame:
+    parts = _partials(_with_weekday(purchases, parse, amount_of), ["days_of_week"])
     matched = _match(parts, shoppers)
     return matched.groupBy("days_of_week").agg(exact_sum("_sum").alias("total_spend"))
 
@@ -100,13 +106,15 @@ def spend_by_weekday_month_first(shoppers: DataFrame, purchases: DataFrame) -> D
     return _weekday_spend(shoppers, purchases, month_first_date)
 
 
-def capped_amount(day=CAP_DAY, threshold=CAP_THRESHOLD, cap=CAP_VALUE, parse=day_first_date):
+def capped_amount(day=CAP_DAY, threshold=CAP_THRESHOLD, cap=CAP_VALUE, parse=day_first_date, weekday=None):
     """A purchase's amount with the weekday cap applied.
 
     On ``day``, totals of ``threshold`` or more count as ``cap``; all other
-    totals count as they are (so 99.50 stays 99.50).
+    totals count as they are (so 99.50 stays 99.50).  ``weekday`` is the
+    sale weekday when already computed; otherwise it is parsed from ``date``.
     """
-    hit = (weekday_name(parse("date")) == day) & (F.col("total") >= threshold)
+    wd = weekday_name(parse("date")) if weekday is None else weekday
+    hit = (wd == day) & (F.col("total") >= threshold)
     return F.when(hit, F.lit(float(cap))).otherwise(F.col("total"))
 
 
@@ -119,7 +127,9 @@ def capped_spend_by_weekday(
     parse=day_first_date,
 ) -> DataFrame:
     """Spend per weekday with the cap applied before summing."""
-    return _weekday_spend(shoppers, purchases, parse, capped_amount(day, threshold, cap, parse))
+    return _weekday_spend(
+        shoppers, purchases, parse, lambda wd: capped_amount(day, threshold, cap, parse, weekday=wd)
+    )
 
 
 def weekday_spend_share(shoppers: DataFrame, purchases: DataFrame, parse=day_first_date) -> DataFrame:
@@ -230,10 +240,10 @@ def flag_loyalty(shoppers: DataFrame, purchases: DataFrame, threshold=LOYALTY_TH
 
 
 def _store_rows(purchases: DataFrame, key_expr, key_name: str) -> DataFrame:
-    rows = purchases.select(key_expr.alias(key_name), "total").where(F.col(key_name).isNotNull())
-    return rows.groupBy(key_name).agg(
-        F.count(F.lit(1)).alias("n_rows"), exact_sum("total").alias("total_spend")
-    )
+    # The null key is dropped after aggregating, so the key is computed once per row.
+    rows = purchases.select(key_expr.alias(key_name), "total")
+    agg = rows.groupBy(key_name).agg(F.count(F.lit(1)).alias("n_rows"), exact_sum("total").alias("total_spend"))
+    return agg.where(F.col(key_name).isNotNull())
 
 
 def monthly_spend(purchases: DataFrame, parse=day_first_date) -> DataFrame:
@@ -256,11 +266,11 @@ def payment_mix_by_weekday(purchases: DataFrame, parse=day_first_date) -> DataFr
 
     The share window runs over the aggregated (weekday, payment) rows only.
     """
-    rows = purchases.select(weekday_name(parse("date")).alias("days_of_week"), "payment", "total").where(
-        F.col("days_of_week").isNotNull()
-    )
-    agg = rows.groupBy("days_of_week", "payment").agg(
-        F.count(F.lit(1)).alias("n_rows"), exact_sum("total").alias("total_spend")
+    rows = purchases.select(weekday_name(parse("date")).alias("days_of_week"), "payment", "total")
+    agg = (
+        rows.groupBy("days_of_week", "payment")
+        .agg(F.count(F.lit(1)).alias("n_rows"), exact_sum("total").alias("total_spend"))
+        .where(F.col("days_of_week").isNotNull())
     )
     day_total = F.sum("total_spend").over(Window.partitionBy("days_of_week"))
     return agg.withColumn("spend_share", F.when(day_total != 0, F.col("total_spend") / day_total))
