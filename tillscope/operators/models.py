@@ -207,8 +207,12 @@ _NUMERIC = ["log_purchases", "log_spend", "log_max_total", "n_over_1000", "log_d
 _CATEGORIES = ["state", "account_type", "gender"]
 
 
-def loyalty_pipeline() -> Pipeline:
-    """Scaled numeric features and one-hot profile fields into a logistic regression."""
+def loyalty_feature_pipeline() -> Pipeline:
+    """Scaled numeric features and one-hot profile fields as one ``features`` vector.
+
+    It learns only from features (category lists, means and spreads), never
+    from labels, so it is fitted once on every shopper.
+    """
     index = StringIndexer(
         inputCols=_CATEGORIES, outputCols=[f"{c}_ix" for c in _CATEGORIES], handleInvalid="keep"
     )
@@ -216,8 +220,12 @@ def loyalty_pipeline() -> Pipeline:
     numeric = VectorAssembler(inputCols=_NUMERIC, outputCol="_num")
     scale = StandardScaler(inputCol="_num", outputCol="_num_scaled", withMean=True, withStd=True)
     features = VectorAssembler(inputCols=["_num_scaled"] + [f"{c}_oh" for c in _CATEGORIES], outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001)
-    return Pipeline(stages=[index, onehot, numeric, scale, features, model])
+    return Pipeline(stages=[index, onehot, numeric, scale, features])
+
+
+def loyalty_model() -> LogisticRegression:
+    """The classifier trained on labelled shoppers' feature vectors."""
+    return LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001)
 
 
 def _scored(model, rows: DataFrame) -> DataFrame:
@@ -237,17 +245,17 @@ def predict_loyalty(raw_shoppers: DataFrame, purchases: DataFrame, folds: int =
     """
     features = loyalty_features(raw_shoppers, purchases)
     labels = loyalty_labels(raw_shoppers)
-    data = _reliable(
-        features.join(labels, "person_id", "left").withColumn(
-            "_fold", F.pmod(F.xxhash64("person_id"), F.lit(folds)).cast("int")
-        )
+    rows = features.join(labels, "person_id", "left").withColumn(
+        "_fold", F.pmod(F.xxhash64("person_id"), F.lit(folds)).cast("int")
     )
+    vectors = loyalty_feature_pipeline().fit(rows).transform(rows)
+    data = _reliable(vectors.select("person_id", "label", "_fold", "features"))
     labelled = data.where(F.col("label").isNotNull())
     parts = []
     for fold in range(folds):
-        model = loyalty_pipeline().fit(labelled.where(F.col("_fold") != fold))
+        model = loyalty_model().fit(labelled.where(F.col("_fold") != fold))
         parts.append(_scored(model, labelled.where(F.col("_fold") == fold)))
-    everyone = loyalty_pipeline().fit(labelled)
+    everyone = loyalty_model().fit(labelled)
     parts.append(_scored(everyone, data.where(F.col("label").isNull())))
     out = parts[0]
     for p in parts[1:]:
