@@ -96,3 +96,25 @@ def test_joins(tables):
     orphans = [r["customer_id"] for r in joins.orphan_purchases(purchases, shoppers).collect()]
     assert sorted(orphans, key=str) == [None, "Z9"]
     assert _ids(joins.inactive_customers(shoppers, purchases)) == ["K5", "K6"]
+
+
+def test_cell_masks_at_five_and_six_rows(spark):
+    # Made-up cells: six rows of (NSW, F, 30) and five of (VIC, M, 40), one repeated id.
+    rows = [(f"A{i}", "2000", "NSW", "F", 30, "credit", True) for i in range(6)]
+    rows += [(f"B{i % 4}", "3000", "VIC", "M", 40, "debit", False) for i in range(5)]
+    shoppers = conform_shoppers(spark.createDataFrame(rows, SHOPPERS_SCHEMA))
+    large = {r["state"]: r["postcode"] for r in customers.mask_by_cell_size(shoppers).collect()}
+    small = {r["state"]: r["postcode"] for r in customers.mask_small_cells(shoppers).collect()}
+    assert large == {"NSW": "******", "VIC": "3000"}
+    assert small == {"NSW": "2000", "VIC": "******"}
+    assert customers.mask_by_cell_size(shoppers).count() == 11
+
+
+def test_empty_tables_give_empty_results(spark):
+    shoppers = conform_shoppers(spark.createDataFrame([], SHOPPERS_SCHEMA))
+    purchases = conform_purchases(spark.createDataFrame([], RAW_PURCHASES_SCHEMA))
+    assert spend.spend_by_weekday(shoppers, purchases).count() == 0
+    assert spend.flag_loyalty(shoppers, purchases).count() == 0
+    assert joins.join_not_equal(shoppers, purchases).count() == 0
+    assert joins.orphan_purchases(purchases, shoppers).count() == 0
+    assert customers.mask_postcode(shoppers).count() == 0
