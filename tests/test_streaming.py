@@ -161,7 +161,13 @@ def test_customer_spend_equals_batch(spark, run_dir):
 
 
 def test_daily_on_time_splits_at_the_limit(spark, run_dir):
-    _run_waves(spark, run_dir, lambda land: streams.run_daily_on_time(spark, land, f"{run_dir}/out", f"{run_dir}/ckpt", 1))
+    _run_waves(
+        spark,
+        run_dir,
+        lambda land: streams.run_daily_on_time(
+            spark, land, f"{run_dir}/out", f"{run_dir}/ckpt", 1, closed=f"{run_dir}/closed"
+        ),
+    )
     got = {r["sale_date"]: r for r in sinks.latest_per_key(spark, f"{run_dir}/out", ["sale_date"]).collect()}
     # 1 March: invoice 9 arrives at 00:00 on 4 March (late) and twice on 2 March;
     # invoice 10 arrives one second before the limit; invoice 11 at 09:00 on 4 March.
@@ -173,6 +179,13 @@ def test_daily_on_time_splits_at_the_limit(spark, run_dir):
     assert (march_2["n_rows"], march_2["n_late"]) == (6, 1)
     assert march_2["total_spend"] == pytest.approx(100.0 + 1000.0 + 20.25 + 7.0 + 8.0 + 100.0)
     assert got[dt.date(2020, 3, 3)]["n_rows"] == 1
+    # The second landing moves the clock to 09:00 on 5 March, past the limits
+    # of 1 and 2 March only; each closed day is written once, with the
+    # on-time totals it had then.  The two copies of invoice 9 that arrive
+    # afterwards with an earlier time still count in the running totals.
+    closed = sinks.read_batches(spark, f"{run_dir}/closed").collect()
+    assert sorted(r["sale_date"] for r in closed) == [dt.date(2020, 3, 1), dt.date(2020, 3, 2)]
+    assert {r["sale_date"]: r["n_rows"] for r in closed} == {dt.date(2020, 3, 1): 1, dt.date(2020, 3, 2): 6}
 
 
 def test_first_arrivals_keep_the_earliest_copy(spark, run_dir):

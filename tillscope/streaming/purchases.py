@@ -164,6 +164,7 @@ def daily_on_time(raw: DataFrame, lateness_hours: int = LATENESS_HOURS) -> DataF
         F.count(F.when(~late, 1)).alias("n_rows"),
         exact_sum(F.when(~late, F.col("total")).otherwise(F.lit(0.0))).alias("total_spend"),
         F.count(F.when(late, 1)).alias("n_late"),
+        F.max("received_at").alias("last_arrival"),
     )
 
 
@@ -238,12 +239,52 @@ def run_customer_spend(
     return sinks.write_batches(stream, handle, checkpoint, "update")
 
 
+DAY_COLUMNS = ["sale_date", "n_rows", "total_spend", "n_late"]
+
+
 def run_daily_on_time(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, files_per_trigger=None, lateness_hours=LATENESS_HOURS
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    checkpoint: str,
+    files_per_trigger=None,
+    lateness_hours=LATENESS_HOURS,
+    closed: str | None = None,
 ):
-    """Keep per-day on-time spend and late counts current in ``output``'s update log."""
+    """Keep per-day on-time spend and late counts current in ``output``'s update log.
+
+    With ``closed``, each micro-batch also writes there the days whose
+    lateness limit the stream has passed since the previous batch - the
+    arrival clock being the latest ``received_at`` seen - with their final
+    on-time totals, so every day is closed once.  Late rows for a closed day
+    still add to its ``n_late`` in the update log.
+    """
     stream = daily_on_time(purchase_stream(spark, landing, files_per_trigger), lateness_hours)
-    return sinks.write_updates(stream, output, checkpoint)
+    if closed is None:
+        return sinks.write_updates(stream, output, checkpoint)
+
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        rows = rows.persist()
+        try:
+            sinks.overwrite_batch(rows.select(*DAY_COLUMNS, "last_arrival"), output, batch_id)
+            # Both clocks are single values: the newest arrival over the
+            # days this batch changed, and the clock of the batches before.
+            # Clocks travel as microseconds since the epoch, free of time zones.
+            clock = rows.agg(F.max(F.unix_micros("last_arrival"))).first()[0]
+            earlier = sinks.read_batches(spark, output).where(F.col(sinks.BATCH_COLUMN) < batch_id)
+            before = earlier.agg(F.max(F.unix_micros("last_arrival"))).first()[0]
+            if clock is None or (before is not None and clock <= before):
+                return
+            deadline = F.unix_micros(sale_deadline(F.col("sale_date"), lateness_hours))
+            days = sinks.latest_per_key(spark, output, ["sale_date"])
+            newly = deadline <= F.lit(clock)
+            if before is not None:
+                newly = newly & (deadline > F.lit(before))
+            sinks.overwrite_batch(days.where(newly).select(*DAY_COLUMNS), closed, batch_id)
+        finally:
+            rows.unpersist()
+
+    return sinks.write_batches(stream, handle, checkpoint, "update")
 
 
 def run_first_arrivals(spark: SparkSession, landing: str, output: str, checkpoint: str, files_per_trigger=None):
