@@ -257,3 +257,15 @@ def test_feed_files_load_like_the_batch_loader(spark, run_dir):
     expected = quarantine_feed_lines(lines).where(F.col("file_name").startswith("purchases_"))
     assert_same_rows(rows_of_spark(rejected), rows_of_spark(expected))
     assert loaded.count() == 3
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_salted_join_equals_plain_join(spark, how):
+    # Made-up rows: one hot id with many rows, repeated side keys, nulls.
+    rows = [(i, "HOT" if i % 3 else f"C{i % 7}") for i in range(200)] + [(500, None), (501, "NONE")]
+    side = [("HOT", 1), ("HOT", 2), ("C1", 3), ("C2", 4), (None, 5)]
+    r = spark.createDataFrame(rows, "n int, k string")
+    s = spark.createDataFrame(side, "key string, v int")
+    plain = r.join(s, r["k"] == s["key"], how)
+    salted = streams.salted_join(r, s, "k", "key", how, hot_ids=("HOT",), salt_buckets=5)
+    assert_same_rows(rows_of_spark(salted.select(*plain.columns)), rows_of_spark(plain))
