@@ -161,28 +161,36 @@ def csv_scan_inferred(feed_lines: DataFrame, prefix: str) -> DataFrame:
     column's type is the narrowest of int, bigint, double and boolean that
     every non-empty value fits; otherwise, or with no values at all, string.
     Blank and wrong-length lines are left out.  Guessing takes one
-    aggregation pass; only header names and one flag per (column, type)
-    reach the driver, never rows.
+    aggregation pass over (name, value) cells grouped by name; only header
+    names and one flag per (column, type) reach the driver, never rows.
     """
     headers, _ = split_lines(feed_lines, prefix)
     positions = headers.select(F.posexplode("names").alias("pos", "name"))
     first_seen = positions.groupBy("name").agg(F.min("pos").alias("pos"))
     names = [r["name"] for r in first_seen.orderBy("pos", "name").collect()]
     bound = _bind(feed_lines, prefix, []).where(F.col("reason").isNull())
-    values = [field_by_name(n) for n in names]
-    checks = []
-    for i, v in enumerate(values):
-        checks.append((F.count(v) > 0).alias(f"n{i}"))
-        for j, (_, test, _) in enumerate(_INFERRED):
-            checks.append(F.coalesce(F.bool_and(v.isNull() | test(v)), F.lit(True)).alias(f"c{i}_{j}"))
-    flags = bound.agg(*checks).first() if checks else None
+    # One row per (name, value) of every accepted line, the value taken from
+    # the first field of that name as field_by_name does; the checks then
+    # run once per name, so the work is the same whatever the column count.
+    cells = bound.select("names", "fields", F.posexplode("names").alias("_pos", "name")).where(
+        F.array_position(F.col("names"), F.col("name")) == F.col("_pos") + 1
+    )
+    cell = F.get(F.col("fields"), F.col("_pos"))
+    v = F.when(cell != "", cell)
+    checks = [(F.count(v) > 0).alias("seen")] + [
+        F.coalesce(F.bool_and(v.isNull() | test(v)), F.lit(True)).alias(f"fits_{j}")
+        for j, (_, test, _) in enumerate(_INFERRED)
+    ]
+    flags = {r["name"]: r for r in cells.groupBy("name").agg(*checks).collect()}
     cols = [F.col("file_name"), F.col("line_no")]
-    for i, (n, v) in enumerate(zip(names, values)):
-        expr = v
-        if flags[f"n{i}"]:
+    for n in names:
+        value = field_by_name(n)
+        expr = value
+        found = flags.get(n)
+        if found is not None and found["seen"]:
             for j, (_, _, convert) in enumerate(_INFERRED):
-                if flags[f"c{i}_{j}"]:
-                    expr = convert(v)
+                if found[f"fits_{j}"]:
+                    expr = convert(value)
                     break
         cols.append(expr.alias(n))
     return bound.select(cols)
