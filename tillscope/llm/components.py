@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.llm.storage import stored
+from tillscope.llm.storage import written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     shrinks any graph, long chains too, by a constant factor on average, so
     the number of passes grows with the logarithm of the largest component.
     """
-    links = stored(links.select("a", "b").where("a <> b").distinct())
+    links = written(links.select("a", "b").where("a <> b").distinct())
     labels = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
     labels = labels.withColumn("label", F.col("node"))
     turn = 0
@@ -26,8 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         order = F.xxhash64(F.lit(turn), "b")
         own = F.xxhash64(F.lit(turn), "a")
         first = both.groupBy("a").agg(F.min(F.struct(order.alias("o"), F.col("b").alias("to"))).alias("m"))
-        moves = stored(first.select(F.col("a").alias("was"), F.when(F.col("m.o") < own, F.col("m.to")).otherwise(F.col("a")).alias("to")))
-        labels = stored(
+        moves = written(first.select(F.col("a").alias("was"), F.when(F.col("m.o") < own, F.col("m.to")).otherwise(F.col("a")).alias("to")))
+        labels = written(
             labels.join(moves, F.col("label") == F.col("was"), "left").select("node", F.coalesce("to", "label").alias("label"))
         )
         links = (
@@ -37,6 +37,6 @@ def connected_components(links: DataFrame) -> DataFrame:
             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
             .distinct()
         )
-        links = stored(links)
+        links = written(links)
     names = labels.groupBy("label").agg(F.min("node").alias("component"))
-    return labels.join(names, "label").select("node", "component")
+    return written(labels.join(names, "label").select("node", "component"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillscope.llm.components import connected_components
 from tillscope.llm.shingles import mix, shingle_hashes, signatures, word_hashes
-from tillscope.llm.storage import stored
+from tillscope.llm.storage import stored, written
 
 TREES = 24
 #: MinHash values that neighbours must share at least.
@@ -171,8 +171,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .mapInArrow(_shingle_sets(words), "doc_id bigint, shingles array<bigint>")
         .dropDuplicates(["doc_id"])
     )
-    links = stored(_confirmed(pairs, sets, percent))
-    parts = stored(connected_components(links))
+    links = written(_confirmed(pairs, sets, percent))
+    parts = connected_components(links)
 
     degrees = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("degree"))
     ranked = Window.partitionBy("region").orderBy(F.desc("degree"), "hub")

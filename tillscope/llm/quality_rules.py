@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.llm.storage import stored
+from tillscope.llm.storage import stored, written
 
 #: Share of a group that shapes its estimate.
 CORE = 0.75
@@ -141,7 +141,7 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
         old = best.select("group", *(F.col(c).alias(f"old_{c}") for c in names))
         falls = F.col("determinant") < F.col("old_determinant") * (1 - STEP)
         chosen = [F.when(falls, F.col(c)).otherwise(F.col(f"old_{c}")).alias(c) for c in names]
-        both = stored(new.join(old, "group").select("group", *chosen, falls.alias("falls")))
+        both = written(new.join(old, "group").select("group", *chosen, falls.alias("falls")))
         best, falling = both.drop("falls"), not both.where("falls").isEmpty()
     return best
 

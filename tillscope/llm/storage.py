@@ -26,7 +26,12 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def written(df: DataFrame) -> DataFrame:
-    """Like ``stored``, in compressed files; for large values that compress well."""
+    """Like ``stored``, in compressed files and with a fresh query plan.
+
+    For small tables, for values that compress well, and for loops, in which
+    plans would otherwise grow from turn to turn.  The files stay until the
+    cluster clears the folder.
+    """
     path = shared_folder(df.sparkSession)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.llm.storage import stored
+from tillscope.llm.storage import written
 
 #: Bits for each key of a level, and positions that each key sets.
 BITS_PER_KEY, POSITIONS = 10, 4
@@ -61,7 +61,7 @@ class _Level:
         empty = keys.sparkSession.range(self._size).select(F.col("id").cast("int").alias("word"), F.lit(0).cast("bigint").alias("bits"))
         words = words.union(empty).groupBy("word").agg(F.bit_or("bits").alias("bits"))
         ordered = F.transform(F.array_sort(F.collect_list(F.struct("word", "bits"))), lambda w: w.bits)
-        self._words = stored(words.agg(ordered.alias("words")))
+        self._words = written(words.agg(ordered.alias("words")))
 
     def _places(self, key: Column) -> list[Column]:
         return [F.pmod(F.xxhash64(F.lit(self._seed * POSITIONS + i), key), F.lit(self._size * 64)) for i in range(POSITIONS)]
@@ -79,13 +79,13 @@ class HostFilter:
 
     def __init__(self, listed: DataFrame, universe: DataFrame):
         universe = universe.select("host").where("host IS NOT NULL").distinct()
-        inside = stored(universe.join(listed.select("host"), "host", "left_semi"))
-        outside = stored(universe.join(listed.select("host"), "host", "left_anti"))
+        inside = written(universe.join(listed.select("host"), "host", "left_semi"))
+        outside = written(universe.join(listed.select("host"), "host", "left_anti"))
         self._levels: list[_Level] = []
         while not inside.isEmpty():
             level = _Level(inside, len(self._levels))
             self._levels.append(level)
-            inside, outside = stored(outside.where(level.has(F.col("host")))), inside
+            inside, outside = written(outside.where(level.has(F.col("host")))), inside
 
     def has(self, host: Column) -> Column:
         """Whether the host is listed."""
