@@ -32,7 +32,9 @@ TREES = 24
 LEAST_DEPTH = 4
 #: Further values that only order the documents of a crowded region.
 MORE_DEPTH = 8
+#: Regions with more neighbours of a document than these are crowded.
 NEIGHBOURS = 4
+#: Best-linked documents of a crowded region with which all others are compared.
 HUBS = 4
 
 _SEEDS = mix(np.arange(1, TREES * LEAST_DEPTH + 1, dtype=np.uint64))
@@ -95,7 +97,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out_region, out_a, out_b = [], [], []
         for step in range(1, back):
             at = index[max(old, step) :]
-            at = at[place[at] >= step]
+            # All pairs of a small region; in a crowded one, mostly the closest neighbour.
+            at = at[(place[at] >= step) & ((step == 1) | (place[at] <= NEIGHBOURS))]
             out_region.append(region[at])
             out_a.append(np.minimum(doc[at], doc[at - step]))
             out_b.append(np.maximum(doc[at], doc[at - step]))
