@@ -15,12 +15,14 @@ before it in that part.
 from __future__ import annotations
 
 import functools
+import json
 import os
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,19 +52,62 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return out.view("<u4").ravel()
 
 
-@functools.lru_cache(maxsize=1)
-def _words(tokenizer_json: str) -> WordCache[bytes, bytes]:
-    """Token ids by word, one cache per Python worker."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores belong to Spark's tasks
-    from tokenizers import Tokenizer
+class WordTokenizer:
+    """Token ids of words, by the parts that the tokenizer's own pattern splits them into.
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
+    Parts of Latin script recur far more often than whole words, and go
+    straight to the tokenizer's merges.  Any other word, and any tokenizer set
+    up differently, takes the library's whole way.
+    """
 
-    def ids(words: list[bytes]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    #: Up to here, characters are single and composed, so normalising only lowers their case.
+    LAST_LATIN = "\u024f"
+
+    def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores belong to Spark's tasks
+        from tokenizers import Tokenizer
+
+        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._pattern = self._own_pattern(json.loads(tokenizer_json))
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        # Byte-level merges write printable bytes as themselves, the others as the characters from U+0100 on.
+        printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+        others = [b for b in range(256) if b not in printable]
+        self._letters = {b: 0x100 + i for i, b in enumerate(others)}
+        self._parts: WordCache[str, bytes] = WordCache(lambda parts: list(map(self._merged, parts)))
+        self._words: WordCache[bytes, bytes] = WordCache(self._encoded)
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a UTF-8 text as little-endian unsigned 32-bit numbers."""
+        return b"".join(self._words.values(text.split()))
+
+    @staticmethod
+    def _own_pattern(spec: dict) -> regex.Pattern | None:
+        steps = lambda part, name: (part or {}).get(name) or [part or {}]
+        before, cut = steps(spec["normalizer"], "normalizers"), steps(spec["pre_tokenizer"], "pretokenizers")
+        known = [s.get("type") for s in before] == ["NFC", "Replace", "Lowercase"] and [s.get("type") for s in cut] == ["Split", "ByteLevel"]
+        if not known or before[1]["pattern"] != {"Regex": r"\s+"} or cut[1]["add_prefix_space"] or cut[1]["use_regex"]:
+            return None
+        return regex.compile(cut[0]["pattern"]["Regex"]) if cut[0]["behavior"] == "Removed" and cut[0]["invert"] else None
+
+    def _merged(self, part: str) -> bytes:
+        letters = part.encode().decode("latin-1").translate(self._letters)
+        return np.array([t.id for t in self._tokenizer.model.tokenize(letters)], "<u4").tobytes()
+
+    def _encoded(self, words: list[bytes]) -> list[bytes]:
+        out: list[bytes] = []
+        for word in map(bytes.decode, words):
+            if self._pattern and max(word) <= self.LAST_LATIN and word.isprintable() and not any(s in word for s in self._special):
+                out.append(b"".join(self._parts.values(self._pattern.findall(word.lower()))))
+            else:
+                out.append(np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes())
+        return out
 
-    return WordCache(ids)
+
+@functools.lru_cache(maxsize=1)
+def _words(tokenizer_json: str) -> WordTokenizer:
+    """One tokenizer per Python worker, with its caches."""
+    return WordTokenizer(tokenizer_json)
 
 
 def _tokens(tokenizer: str, end_id: int, wide: bool):
@@ -73,7 +118,7 @@ def _tokens(tokenizer: str, end_id: int, wide: bool):
         for batch in batches:
             out = []
             for text in batch["text"].cast(pa.binary()):
-                ids = np.frombuffer(b"".join([*words.values((text.as_py() or b"").split()), end]), "<u4")
+                ids = np.frombuffer(words.encode(text.as_py() or b"") + end, "<u4")
                 out.append((ids if wide else ids.astype("<u2")).tobytes())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(out, pa.binary())], ["doc_id", "ids"])
 
