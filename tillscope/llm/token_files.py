@@ -69,7 +69,8 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._pattern = self._own_pattern(json.loads(tokenizer_json))
-        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        special = [regex.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = regex.compile("|".join(special) or r"(?!)")
         # Byte-level merges write printable bytes as themselves, the others as the characters from U+0100 on.
         printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
         others = [b for b in range(256) if b not in printable]
@@ -95,12 +96,20 @@ class WordTokenizer:
         return np.array([t.id for t in self._tokenizer.model.tokenize(letters)], "<u4").tobytes()
 
     def _encoded(self, words: list[bytes]) -> list[bytes]:
-        out: list[bytes] = []
-        for word in map(bytes.decode, words):
-            if self._pattern and max(word) <= self.LAST_LATIN and word.isprintable() and not any(s in word for s in self._special):
-                out.append(b"".join(self._parts.values(self._pattern.findall(word.lower()))))
+        parts: list[str] = []
+        ends: list[int] = []
+        whole: dict[int, bytes] = {}
+        for i, word in enumerate(map(bytes.decode, words)):
+            if self._pattern and max(word) <= self.LAST_LATIN and word.isprintable() and not self._special.search(word):
+                lower = word.lower()
+                parts += [lower] if lower.isalpha() else self._pattern.findall(lower)
             else:
-                out.append(np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes())
+                whole[i] = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            ends.append(len(parts))
+        ids = self._parts.values(parts)
+        out = [ids[a] if b - a == 1 else b"".join(ids[a:b]) for a, b in zip([0, *ends], ends)]
+        for i, own in whole.items():
+            out[i] = own
         return out
 
 
