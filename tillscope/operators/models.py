@@ -13,7 +13,7 @@ cluster centres - a few numbers each - come back to the driver.
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +24,11 @@ from tillscope.operators.joins import shopper_ids
 
 SEGMENTS = 4
 SEGMENT_SEED = 7
-MAX_LLOYD_ROUNDS = 100
 
 LOYALTY_FOLDS = 4
 LOYALTY_SEED = 11
+#: Width of the hashed profile fields, whatever texts they hold.
+CATEGORY_BINS = 256
 
 
 def _reliable(df: DataFrame) -> DataFrame:
@@ -80,59 +81,53 @@ def _squared_distance(point: list[Column], centre: tuple) -> Column:
     return sum((p - F.lit(float(c))) * (p - F.lit(float(c))) for p, c in zip(point, centre))
 
 
-def _nearest(point: list[Column], centres: dict[int, tuple], current: Column) -> Column:
-    """The nearest centre's number; the current one is kept on ties."""
-    dists = {k: _squared_distance(point, c) for k, c in centres.items()}
-    best = F.least(*dists.values()) if len(dists) > 1 else next(iter(dists.values()))
-    choice = None
-    for k, dist in sorted(dists.items()):
-        choice = F.when(dist <= best, F.lit(k)) if choice is None else choice.when(dist <= best, F.lit(k))
-    own = F.lit(None).cast("double")
-    for k, dist in dists.items():
-        own = F.when(current == k, dist).otherwise(own)
-    return F.when(own.isNotNull() & (own <= best + F.lit(1e-12)), current).otherwise(choice)
+def _nearest(point: list[Column], centres: list[tuple]) -> Column:
+    """The number of the nearest centre; the first of those equally near.
 
-
-def _centres(df: DataFrame, cols: list[str]) -> dict[int, tuple]:
-    rows = df.groupBy("segment").agg(*[F.avg(c).alias(c) for c in cols]).collect()
-    return {r["segment"]: tuple(r[c] for c in cols) for r in rows}
+    Distances that differ only by rounding count as equal, so that summing in
+    another order cannot move a point.
+    """
+    dists = [_squared_distance(point, c) for c in centres]
+    best = F.least(*dists) if len(dists) > 1 else dists[0]
+    choice = F.lit(None).cast("int")
+    for number, dist in reversed(list(enumerate(dists))):
+        choice = F.when(dist <= best + F.lit(1e-12), F.lit(number)).otherwise(choice)
+    return choice
 
 
 def stable_kmeans(points: DataFrame, cols: list[str], k: int = SEGMENTS, seed: int = SEGMENT_SEED) -> DataFrame:
     """``person_id`` and ``segment`` of a k-means partition that no Lloyd step changes.
 
-    Spark ML's k-means (k-means|| start) gives the first partition.  Lloyd
-    rounds then recompute every centre as its members' mean and move each
-    point to its nearest centre until no point moves, so on return every
-    point is at least as close to its own centre as to any other.  A
-    segment left empty while other points are spread out is restarted from
-    the point farthest from its centre.
+    Spark ML's k-means (k-means|| start) gives the first centres.  Each Lloyd
+    round is one aggregation over the points: it assigns them to the nearest
+    centre, counts those that the round before had elsewhere and averages the
+    new members.  Only the centres pass from round to round.  The rounds end
+    when no point moves, which happens for any data: every move brings points
+    closer to their centres, and there are finitely many partitions.  A segment
+    left empty while other points are spread out restarts from the point
+    farthest from its centre.
     """
     assembled = VectorAssembler(inputCols=cols, outputCol="_v").transform(points)
     model = KMeans(k=k, seed=seed, featuresCol="_v", predictionCol="segment", maxIter=50, tol=0.0).fit(assembled)
-    current = _reliable(model.transform(assembled).select("person_id", *cols, F.col("segment").cast("int")))
-    n_distinct = points.select(*cols).distinct().limit(k).count()
+    centres = [tuple(float(x) for x in c) for c in model.clusterCenters()]
+    wanted = points.select(*cols).distinct().limit(k).count()
     point = [F.col(c) for c in cols]
-    for _ in range(MAX_LLOYD_ROUNDS):
-        centres = _centres(current, cols)
-        if len(centres) < min(k, n_distinct):
-            empty = min(set(range(k)) - set(centres))
-            own = _squared_distance(point, (0.0,) * len(cols))
-            for seg, c in centres.items():
-                own = F.when(F.col("segment") == seg, _squared_distance(point, c)).otherwise(own)
-            far = current.orderBy(own.desc(), "person_id").select("person_id").first()["person_id"]
-            current = _reliable(
-                current.withColumn(
-                    "segment", F.when(F.col("person_id") == far, F.lit(empty)).otherwise(F.col("segment"))
-                )
-            )
-            continue
-        moved = current.withColumn("_next", _nearest(point, centres, F.col("segment")))
-        moved = _reliable(moved)
-        if moved.where(F.col("_next") != F.col("segment")).limit(1).count() == 0:
-            return moved.select("person_id", "segment")
-        current = moved.select("person_id", *cols, F.col("_next").alias("segment"))
-    raise RuntimeError("k-means did not settle within the round limit")
+    before = F.lit(-1)
+    while True:
+        segment = _nearest(point, centres)
+        moved = F.count_if(segment != before).alias("moved")
+        rows = points.groupBy(segment.alias("segment")).agg(*[F.avg(c).alias(c) for c in cols], moved).collect()
+        if len(rows) >= wanted and not any(r["moved"] for r in rows):
+            return points.select("person_id", segment.alias("segment"))
+        before = segment
+        means = {r["segment"]: tuple(r[c] for c in cols) for r in rows}
+        if len(means) < wanted:
+            own = F.least(*[_squared_distance(point, c) for c in means.values()], F.lit(float("inf")))
+            far = points.orderBy(own.desc(), "person_id").first()
+            means[min(set(range(k)) - set(means))] = tuple(far[c] for c in cols)
+        if sorted(means) != list(range(len(means))):
+            before = F.lit(-1)  # closing a gap changes the segments' numbers
+        centres = [means[number] for number in sorted(means)]
 
 
 def customer_segments(shoppers: DataFrame, purchases: DataFrame, k: int = SEGMENTS) -> DataFrame:
@@ -208,19 +203,16 @@ _CATEGORIES = ["state", "account_type", "gender"]
 
 
 def loyalty_feature_pipeline() -> Pipeline:
-    """Scaled numeric features and one-hot profile fields as one ``features`` vector.
+    """Scaled numeric features and hashed profile fields as one ``features`` vector.
 
-    It learns only from features (category lists, means and spreads), never
+    It learns only from features (means and spreads), never
     from labels, so it is fitted once on every shopper.
     """
-    index = StringIndexer(
-        inputCols=_CATEGORIES, outputCols=[f"{c}_ix" for c in _CATEGORIES], handleInvalid="keep"
-    )
-    onehot = OneHotEncoder(inputCols=[f"{c}_ix" for c in _CATEGORIES], outputCols=[f"{c}_oh" for c in _CATEGORIES])
+    hashed = FeatureHasher(inputCols=_CATEGORIES, outputCol="_profile", numFeatures=CATEGORY_BINS)
     numeric = VectorAssembler(inputCols=_NUMERIC, outputCol="_num")
     scale = StandardScaler(inputCol="_num", outputCol="_num_scaled", withMean=True, withStd=True)
-    features = VectorAssembler(inputCols=["_num_scaled"] + [f"{c}_oh" for c in _CATEGORIES], outputCol="features")
-    return Pipeline(stages=[index, onehot, numeric, scale, features])
+    features = VectorAssembler(inputCols=["_num_scaled", "_profile"], outputCol="features")
+    return Pipeline(stages=[hashed, numeric, scale, features])
 
 
 def loyalty_model() -> LogisticRegression:
