@@ -27,9 +27,6 @@ from tillscope.schemas import PURCHASE_CSV_NAMES, PURCHASE_TYPES, SHOPPER_CSV_NA
 # Byte-order mark that may start a file.
 BOM = "﻿"
 
-# A comma with an even number of double quotes after it is outside quotes.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
 SHOPPER_PREFIX = "shoppers_"
 PURCHASE_PREFIX = "purchases_"
 
@@ -48,10 +45,13 @@ def clean_line(line) -> Column:
 def raw_fields(text: Column) -> Column:
     """Fields of a CSV line as written, quotes still on.
 
-    Lines without quotes split on every comma; only quoted lines need the
-    quote-aware separator.
+    Cutting the line at its quotes leaves the text outside quotes in every
+    other piece, from the first on.  Commas there become newlines, which a
+    line cannot hold, and the joined line is cut at those.
     """
-    return F.when(text.contains('"'), F.split(text, FIELD_SEPARATOR, -1)).otherwise(F.split(text, ",", -1))
+    outside = lambda piece, i: F.when(i % 2 == 0, F.translate(piece, ",", "\n")).otherwise(piece)
+    marked = F.array_join(F.transform(F.split(text, '"', -1), outside), '"')
+    return F.when(text.contains('"'), F.split(marked, "\n", -1)).otherwise(F.split(text, ",", -1))
 
 
 def unquote(field: Column) -> Column:
@@ -153,7 +153,7 @@ _INFERRED = (
 )
 
 
-def csv_scan_inferred(feed_lines: DataFrame, prefix: str) -> DataFrame:
+def csv_scan_inferred(feed_lines: DataFrame, prefix: str = "") -> DataFrame:
     """Read the files starting with ``prefix`` by their headers, guessing types.
 
     Columns are the union of all header names in order of first appearance
