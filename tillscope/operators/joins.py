@@ -58,14 +58,18 @@ def inactive_customers(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
 
 
 def known_purchases(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """Purchase rows whose customer id matches some shopper; null ids dropped."""
-    ids = shopper_ids(shoppers)
+    """Purchase rows whose customer id matches some shopper; null ids dropped.
+
+    Shopper ids go in as they are: removing repeats first would fix how the
+    rows are dealt to tasks and keep Spark from splitting a hot customer.
+    """
+    ids = shoppers.select("person_id")
     return purchases.join(ids, purchases["customer_id"] == ids["person_id"], "left_semi")
 
 
 def orphan_purchases(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Purchase rows whose customer id matches no shopper; null ids included."""
-    ids = shopper_ids(shoppers)
+    ids = shoppers.select("person_id").where(F.col("person_id").isNotNull())
     return purchases.join(ids, purchases["customer_id"] == ids["person_id"], "left_anti")
 
 
@@ -88,6 +92,12 @@ def not_equal_multiplicity(shoppers: DataFrame, purchases: DataFrame) -> DataFra
     return with_matches.select(*[F.col(c) for c in shoppers.columns], pairs.alias("pairs"))
 
 
+def not_equal_pair_count(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Each shopper row with ``n_pairs``, how often :func:`join_not_equal` repeats it."""
+    counted = not_equal_multiplicity(shoppers, purchases)
+    return counted.select(*SHOPPER_COLUMNS, F.col("pairs").cast("bigint").alias("n_pairs"))
+
+
 def count_not_equal_pairs(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
     """Row count of :func:`join_not_equal` without producing its rows."""
     m = not_equal_multiplicity(shoppers, purchases)
@@ -120,8 +130,3 @@ def join_not_equal(
     spread = blocks.repartition(n_parts, "person_id", "_block")
     rows = spread.withColumn("_rep", F.explode(F.array_repeat(F.lit(0), F.col("_len"))))
     return rows.select(*SHOPPER_COLUMNS)
-
-
-def joined_columns() -> list[str]:
-    """Column names of the shopper-purchase pair join."""
-    return list(JOINED_COLUMNS)
