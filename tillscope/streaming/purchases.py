@@ -253,10 +253,10 @@ def run_daily_on_time(
 ):
     """Keep per-day on-time spend and late counts current in ``output``'s update log.
 
-    With ``closed``, each micro-batch also writes there the days whose
-    lateness limit the stream has passed since the previous batch - the
-    arrival clock being the latest ``received_at`` seen - with their final
-    on-time totals, so every day is closed once.  Late rows for a closed day
+    With ``closed``, each micro-batch also writes there the days past their
+    lateness limit that are not closed yet - the arrival clock being the
+    latest ``received_at`` seen - with their final on-time totals, so every
+    day is closed once, days with late rows only included.  Late rows for a closed day
     still add to its ``n_late`` in the update log.
     """
     stream = daily_on_time(purchase_stream(spark, landing, files_per_trigger), lateness_hours)
@@ -273,14 +273,14 @@ def run_daily_on_time(
             clock = rows.agg(F.max(F.unix_micros("last_arrival"))).first()[0]
             earlier = sinks.read_batches(spark, output).where(F.col(sinks.BATCH_COLUMN) < batch_id)
             before = earlier.agg(F.max(F.unix_micros("last_arrival"))).first()[0]
-            if clock is None or (before is not None and clock <= before):
-                return
+            clock = max((c for c in (clock, before) if c is not None), default=None)
             deadline = F.unix_micros(sale_deadline(F.col("sale_date"), lateness_hours))
             days = sinks.latest_per_key(spark, output, ["sale_date"])
-            newly = deadline <= F.lit(clock)
+            due = days.where(deadline <= F.lit(clock)).select(*DAY_COLUMNS)
             if before is not None:
-                newly = newly & (deadline > F.lit(before))
-            sinks.overwrite_batch(days.where(newly).select(*DAY_COLUMNS), closed, batch_id)
+                done = sinks.read_batches(spark, closed).where(F.col(sinks.BATCH_COLUMN) < batch_id)
+                due = due.join(done.select("sale_date"), "sale_date", "left_anti")
+            sinks.overwrite_batch(due, closed, batch_id)
         finally:
             rows.unpersist()
 
