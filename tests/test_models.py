@@ -64,7 +64,6 @@ def test_segments_on_few_points(spark):
         for j, t in enumerate(ts)
     ]
     purchases = conform_purchases(spark.createDataFrame(rows, RAW_PURCHASES_SCHEMA))
-    jobs.ensure_checkpoint_folder(spark)
     got = {r["person_id"]: r["segment"] for r in customer_segments(shoppers, purchases).collect()}
     assert len(got) == 5
     assert len(set(got.values())) == 4

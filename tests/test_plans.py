@@ -11,7 +11,10 @@ from tillscope.plans import jobs
 
 # Jobs that train models or checkpoint run Spark work while they are built;
 # their plans are checked by their own tests' results instead.
-EAGER = {"customer_segments_job", "predict_loyalty_job", "purchase_sequence_job", "running_spend_per_customer_job"}
+EAGER = {
+    "customer_segments_job", "predict_loyalty_job", "purchase_sequence_job", "running_spend_per_customer_job",
+    "customer_report_job", "load_shoppers_csv_job", "load_purchases_csv_job", "quarantine_feed_lines_job",
+}
 
 JOBS = sorted(
     name

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators import customers, joins, profiles, quality, spend
 from tillscope.operators.conform import conform_purchases, conform_shoppers
+from tillscope.sources.shared import delivered, shared_folder
 from tillscope.sources.tables import read_purchases, read_shoppers
 
 
@@ -101,6 +102,11 @@ def join_shoppers_purchases_job(spark: SparkSession, folder: str) -> DataFrame:
     return joins.join_shoppers_purchases(_shoppers(spark, folder), _purchases(spark, folder))
 
 
+def not_equal_pair_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shopper row, the purchases with a different, known customer id."""
+    return joins.not_equal_pair_count(_shoppers(spark, folder), _purchases(spark, folder))
+
+
 def join_not_equal_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each shopper row once per purchase with a different non-null id."""
     return joins.join_not_equal(_shoppers(spark, folder), _purchases(spark, folder))
@@ -300,10 +306,15 @@ def inactive_rate_by_state_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts of the customer job's eight results."""
-    from tillscope.operators.report import customer_report
+    """Deliver the customer job's results to a shared folder and count what each holds.
 
-    return customer_report(_shoppers(spark, folder), _purchases(spark, folder))
+    The not-equal join is counted without its quadratic rows.
+    """
+    from tillscope.operators.report import customer_report, report_results, write_report
+
+    shoppers, purchases, out = _shoppers(spark, folder), _purchases(spark, folder), shared_folder(spark)
+    write_report(report_results(shoppers, purchases), out)
+    return customer_report(shoppers, purchases, delivered=out)
 
 
 # Delivered CSV feeds ------------------------------------------------------------
@@ -316,31 +327,31 @@ def _feed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_shoppers_csv_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Shopper CSV files, bound by their own headers, as the conformed table."""
+    """Shopper CSV files, bound by their own headers, written as the conformed table."""
     from tillscope.sources.feeds import load_shoppers_csv
 
-    return load_shoppers_csv(_feed_lines(spark, folder))
+    return delivered(load_shoppers_csv(_feed_lines(spark, folder)), shared_folder(spark))
 
 
 def load_purchases_csv_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Purchase CSV files, bound by their own headers, as the conformed table."""
+    """Purchase CSV files, bound by their own headers, written as the conformed table."""
     from tillscope.sources.feeds import load_purchases_csv
 
-    return load_purchases_csv(_feed_lines(spark, folder))
+    return delivered(load_purchases_csv(_feed_lines(spark, folder)), shared_folder(spark))
 
 
 def quarantine_feed_lines_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rejected CSV data line with the reason."""
+    """Every rejected CSV data line with the reason, written to a quarantine of its own."""
     from tillscope.sources.feeds import quarantine_feed_lines
 
-    return quarantine_feed_lines(_feed_lines(spark, folder))
+    return delivered(quarantine_feed_lines(_feed_lines(spark, folder)), shared_folder(spark))
 
 
 def csv_scan_inferred_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Purchase CSV files read by header with guessed column types."""
-    from tillscope.sources.feeds import PURCHASE_PREFIX, csv_scan_inferred
+    """All delivered CSV files read by header with guessed column types."""
+    from tillscope.sources.feeds import csv_scan_inferred
 
-    return csv_scan_inferred(_feed_lines(spark, folder), PURCHASE_PREFIX)
+    return csv_scan_inferred(_feed_lines(spark, folder))
 
 
 def feed_shopper_changes_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -358,7 +369,6 @@ def purchase_sequence_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's dated purchases numbered in sale order."""
     from tillscope.operators.ordering import purchase_sequence
 
-    ensure_checkpoint_folder(spark)
     return purchase_sequence(read_purchases(spark, folder))
 
 
@@ -366,7 +376,6 @@ def running_spend_per_customer_job(spark: SparkSession, folder: str) -> DataFram
     """Each customer's cumulative spend after every dated purchase."""
     from tillscope.operators.ordering import running_spend_per_customer
 
-    ensure_checkpoint_folder(spark)
     return running_spend_per_customer(conform_purchases(read_purchases(spark, folder), keep=("invoice_id", "received_at")))
 
 
@@ -411,25 +420,10 @@ def approx_heavy_customers_job(spark: SparkSession, folder: str) -> DataFrame:
 # Models ------------------------------------------------------------------------------
 
 
-def ensure_checkpoint_folder(spark: SparkSession) -> None:
-    """Give the session a checkpoint folder when none is configured.
-
-    A cluster names a shared folder in ``spark.checkpoint.dir``, which is
-    used as it is; only a session without one (a local run) gets a fresh
-    scratch folder.
-    """
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir() and not sc.getConf().get("spark.checkpoint.dir", None):
-        import tempfile
-
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillscope-checkpoints-"))
-
-
 def customer_segments_job(spark: SparkSession, folder: str) -> DataFrame:
     """Buying shoppers in four k-means segments of purchase frequency and spend."""
     from tillscope.operators.models import customer_segments
 
-    ensure_checkpoint_folder(spark)
     return customer_segments(read_shoppers(spark, folder), _purchases(spark, folder))
 
 
@@ -437,5 +431,4 @@ def predict_loyalty_job(spark: SparkSession, folder: str) -> DataFrame:
     """Out-of-fold loyalty probability for every distinct shopper id."""
     from tillscope.operators.models import predict_loyalty
 
-    ensure_checkpoint_folder(spark)
     return predict_loyalty(read_shoppers(spark, folder), _purchases(spark, folder))
