@@ -34,7 +34,7 @@ def _blocks(benchmark: DataFrame, words: int) -> Iterator[dict[int, np.ndarray]]
     """The items' shingle sets, in blocks of bounded size."""
     block: dict[int, np.ndarray] = {}
     for row in benchmark.toLocalIterator():
-        shingles, _ = shingle_hashes(*word_hashes(pa.array([row.text]), letters_only=True), words)
+        shingles, _ = shingle_hashes(*word_hashes(pa.array([row.text], pa.string()), letters_only=True), words)
         if len(shingles):
             block[row.item_id] = np.unique(shingles)
         if sum(map(len, block.values())) >= BLOCK_SHINGLES:

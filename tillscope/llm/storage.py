@@ -2,17 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """A new path under ``spark.checkpoint.dir``, which all executors can reach."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-    return f"{root.rstrip('/')}/{uuid.uuid4().hex}"
+from tillscope.sources.shared import delivered, shared_folder
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -32,6 +24,4 @@ def written(df: DataFrame) -> DataFrame:
     plans would otherwise grow from turn to turn.  The files stay until the
     cluster clears the folder.
     """
-    path = shared_folder(df.sparkSession)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return delivered(df, shared_folder(df.sparkSession))
