@@ -21,11 +21,8 @@ DATE_PATTERN = r"^[ \t]*(\d{1,2})/(\d{1,2})/(\d{4})"
 # The a/b/yyyy text itself, captured whole.
 DATE_TEXT_PATTERN = r"^[ \t]*(\d{1,2}/\d{1,2}/\d{4})"
 
-# Time of day: H:MM or HH:MM, or HH:MM:SS, with optional blanks around it.
-TIME_PATTERN = r"^[ \t]*(?:\d{1,2}:\d{2}|\d{2}:\d{2}:\d{2})[ \t]*$"
-
-# The same shapes with hour 0-23 and minute and second 0-59, capturing hour,
-# minute and (for HH:MM:SS) second; the look-ahead admits a one-digit hour
+# Time of day, H:MM, HH:MM or HH:MM:SS with hour 0-23 and minute and second
+# 0-59, capturing hour, minute and (for HH:MM:SS) second; the look-ahead admits a one-digit hour
 # only without seconds.
 TIME_CAPTURE = (
     r"^[ \t]*(?=\d{1,2}:\d{2}[ \t]*$|\d{2}:\d{2}:\d{2}[ \t]*$)"

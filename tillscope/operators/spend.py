@@ -24,7 +24,7 @@ from tillscope.functions.dates import (
     year_month,
 )
 from tillscope.operators.customers import coded_age_band
-from tillscope.operators.joins import join_shoppers_purchases, shopper_ids
+from tillscope.operators.joins import join_shoppers_purchases
 from tillscope.schemas import PURCHASE_COLUMNS, SHOPPER_COLUMNS
 
 # The weekday names produced by :func:`weekday_name`, Monday first.
@@ -295,8 +295,3 @@ def rating_by_product_line(raw_purchases: DataFrame) -> DataFrame:
         "n_rated",
         F.when(F.col("n_rated") > 0, F.col("_sum").cast("double") / F.col("n_rated")).alias("avg_rating"),
     )
-
-
-def matched_shopper_ids(shoppers: DataFrame) -> DataFrame:
-    """Distinct person ids, renamed for joining against purchase aggregates."""
-    return shopper_ids(shoppers).withColumnRenamed("person_id", "_pid")
