@@ -3,7 +3,7 @@
 import random
 import re
 
-from tillscope.llm.near_duplicates import near_duplicates
+from tillscope.llm.near_duplicates import near_duplicates, rare_shingle_pairs
 
 
 def brute_force(texts, size, percent):
@@ -35,6 +35,22 @@ def test_edited_copies_like_all_pairs(spark):
     assert {r.doc_id: (r.component_id, r.n_shingles) for r in got.collect()} == brute_force(texts, 4, 80)
 
 
+def test_rare_shingles_find_every_similar_pair(spark):
+    rng = random.Random(11)
+    # Sets around one core, many of them close to the threshold.
+    sets = {i: set(range(60)) - set(rng.sample(range(60), rng.randint(0, 9))) | {1000 * i + j for j in range(rng.randint(0, 9))} for i in range(150)}
+    # And sets that share half of the core at most.
+    sets |= {i: set(range(30)) | {1000 * i + j for j in range(30)} for i in range(150, 170)}
+    table = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "doc_id bigint, shingles array<bigint>").cache()
+    some = [i for i in sets if i % 3 == 0]
+    similar = {
+        (min(a, b), max(a, b)) for a in some for b in sets if a != b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    }
+    found = rare_shingle_pairs(spark.createDataFrame([(i,) for i in some], "doc_id bigint"), table.select("doc_id"), table, 80)
+    pairs = {tuple(r) for r in found.collect()}
+    assert similar and similar <= pairs and max(b for _, b in pairs) < 150
+
+
 def test_odd_documents(odd_docs, no_docs):
     rows = near_duplicates(odd_docs).collect()
     assert len(rows) == odd_docs.count()

@@ -11,7 +11,10 @@ to how crowded a region is.  All candidates are confirmed on their full sets.
 In crowded regions, such as thousands of edited copies of one text, a
 document's only link may be to a copy that is not its neighbour.  A second
 pass therefore compares each document of such a region with the region's
-best-linked documents, unless both are already in one component.
+best-linked documents, unless both are already in one component.  What then
+still stands outside its region's largest component is looked up by its rarest
+shingles.  That pass misses nothing: a similar document lacks so few of the
+shingles that it must hold one of those looked up.
 """
 
 from __future__ import annotations
@@ -143,6 +146,58 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _outside(crowded: DataFrame, parts: DataFrame) -> DataFrame:
+    """Documents of crowded regions that are not in the region's largest component."""
+    members = crowded.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    members = members.select("region", "doc_id", F.coalesce("component", "doc_id").alias("part"))
+    sizes = members.groupBy("region", "part").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("region").agg(F.max(F.struct("n", "part")).alias("m")).select("region", F.col("m.part").alias("main"))
+    return members.join(largest, "region").where("part <> main").select("doc_id").distinct()
+
+
+def rare_shingle_pairs(some: DataFrame, others: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each document of ``some`` with all of ``others`` that may be similar enough.
+
+    Of a set with n shingles, a similar set lacks at most n - ceil(n * percent / 100).
+    So it holds at least one of any selection with one shingle more, and the
+    rarest ones give the fewest pairs.  How many of the selection a set holds
+    also bounds how many it can hold of the rest.  ``others`` includes ``some``.
+    """
+    spread = lambda ids: sets.join(ids, "doc_id", "left_semi").select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    own = written(spread(some))
+    held = written(spread(others).join(own.select("shingle").distinct(), "shingle", "left_semi"))
+    known = own.join(held.groupBy("shingle").agg(F.count("*").alias("holders")), "shingle")
+    rarest = Window.partitionBy("doc_id").orderBy("holders", "shingle")
+    selected = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    looked_up = (
+        known.withColumn("rank", F.row_number().over(rarest))
+        .where((F.col("rank") <= selected) & (F.col("holders") > 1))
+        .select("shingle", F.col("doc_id").alias("one"), F.col("n").alias("n_one"), (F.col("n") - selected).alias("rest"))
+    )
+    found = looked_up.join(held, "shingle").where("one <> doc_id").groupBy("one", "doc_id", "n_one", "n", "rest").agg(F.count("*").alias("held"))
+    similar = (100 + percent) * (F.col("held") + F.col("rest")) >= percent * (F.col("n_one") + F.col("n"))
+    return found.where(similar).select(F.least("one", "doc_id").alias("a"), F.greatest("one", "doc_id").alias("b")).distinct()
+
+
+def _apart(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """The pairs whose documents are in different components."""
+    part_of = lambda side, name: parts.select(F.col("node").alias(side), F.col("component").alias(name))
+    return (
+        pairs.join(part_of("a", "part_a"), "a", "left")
+        .join(part_of("b", "part_b"), "b", "left")
+        .where(F.coalesce("part_a", "a") != F.coalesce("part_b", "b"))
+        .select("a", "b")
+    )
+
+
+def _merged(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after further links; members hang on their component's smallest document."""
+    links = written(links)
+    if links.isEmpty():
+        return parts
+    return connected_components(links.union(parts.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for each row of ``docs(doc_id, text)``.
 
@@ -188,16 +243,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
     spokes = crowded.join(hubs, "region").where("doc_id <> hub")
     spokes = spokes.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
-    part_of = lambda side, name: parts.select(F.col("node").alias(side), F.col("component").alias(name))
-    apart = (
-        spokes.join(part_of("a", "part_a"), "a", "left")
-        .join(part_of("b", "part_b"), "b", "left")
-        .where(~F.coalesce("part_a", "a").eqNullSafe(F.coalesce("part_b", "b")))
-        .select("a", "b")
-    )
-    more = _confirmed(apart, sets, percent)
-    # A component's own members hang on its smallest document from here on.
-    merged = connected_components(more.union(parts.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    merged = _merged(parts, _confirmed(_apart(spokes, parts), sets, percent))
+
+    outside = written(_outside(crowded, merged))
+    rare = rare_shingle_pairs(outside, crowded.select("doc_id").distinct(), sets, percent)
+    merged = _merged(merged, _confirmed(_apart(rare, merged), sets, percent))
 
     by_class = classes.join(merged, F.col("doc_id") == F.col("node"), "left").select(
         *key, F.coalesce("component", "doc_id").alias("of_class")
