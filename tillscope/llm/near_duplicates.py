@@ -158,25 +158,27 @@ def _outside(crowded: DataFrame, parts: DataFrame) -> DataFrame:
 def rare_shingle_pairs(some: DataFrame, others: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of each document of ``some`` with all of ``others`` that may be similar enough.
 
-    Of a set with n shingles, a similar set lacks at most n - ceil(n * percent / 100).
-    So it holds at least one of any selection with one shingle more, and the
-    rarest ones give the fewest pairs.  How many of the selection a set holds
-    also bounds how many it can hold of the rest.  ``others`` includes ``some``.
+    Two similar sets share a least number of shingles, which follows from
+    their sizes.  With a set's shingles ordered from rare to common, the first
+    shared one must stand early enough to leave that many, so only the rarest
+    are looked up.  Sets that share too few shingles with all others together
+    drop out as well.  ``others`` includes ``some``.
     """
     spread = lambda ids: sets.join(ids, "doc_id", "left_semi").select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    own = written(spread(some))
-    held = written(spread(others).join(own.select("shingle").distinct(), "shingle", "left_semi"))
-    known = own.join(held.groupBy("shingle").agg(F.count("*").alias("holders")), "shingle")
+    held = written(spread(others).join(spread(some).select("shingle").distinct(), "shingle", "left_semi"))
+    holders = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = held.join(holders, "shingle")
+    common = shared.groupBy("doc_id").agg(F.count("*").alias("common"))
+    shared = shared.join(common, "doc_id").where(100 * F.col("common") >= percent * F.col("n"))
+
+    # Shingles that no other set holds come first.
     rarest = Window.partitionBy("doc_id").orderBy("holders", "shingle")
-    selected = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    looked_up = (
-        known.withColumn("rank", F.row_number().over(rarest))
-        .where((F.col("rank") <= selected) & (F.col("holders") > 1))
-        .select("shingle", F.col("doc_id").alias("one"), F.col("n").alias("n_one"), (F.col("n") - selected).alias("rest"))
-    )
-    found = looked_up.join(held, "shingle").where("one <> doc_id").groupBy("one", "doc_id", "n_one", "n", "rest").agg(F.count("*").alias("held"))
-    similar = (100 + percent) * (F.col("held") + F.col("rest")) >= percent * (F.col("n_one") + F.col("n"))
-    return found.where(similar).select(F.least("one", "doc_id").alias("a"), F.greatest("one", "doc_id").alias("b")).distinct()
+    left = F.col("common") + 1 - F.row_number().over(rarest)
+    looked_up = shared.join(some, "doc_id", "left_semi").select("shingle", F.col("doc_id").alias("one"), F.col("n").alias("n_one"), left.alias("left"))
+    looked_up = looked_up.where(100 * F.col("left") >= percent * F.col("n_one"))
+    enough = (100 + percent) * F.least("left", "common") >= percent * (F.col("n_one") + F.col("n"))
+    found = looked_up.join(shared.withColumnRenamed("shingle", "same"), (F.col("shingle") == F.col("same")) & (F.col("one") != F.col("doc_id")) & enough)
+    return found.select(F.least("one", "doc_id").alias("a"), F.greatest("one", "doc_id").alias("b")).distinct()
 
 
 def _apart(pairs: DataFrame, parts: DataFrame) -> DataFrame:
