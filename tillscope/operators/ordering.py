@@ -60,33 +60,21 @@ def number_within_customer(
             "_lrun", F.sum(F.col(amount).cast(SUM_TYPE)).over(chunk.rowsBetween(Window.unboundedPreceding, 0))
         )
 
-    # The last customer of each partition with its row count and sum there.
+    # Only the first and the last customer of a partition can have rows in
+    # others.  So this table has at most two rows per partition, whatever the
+    # data, and one window over it gives what comes before each.
     aggs = [F.count(F.lit(1)).alias("_cnt")]
     if amount is not None:
         aggs.append(F.sum(F.col(amount).cast(SUM_TYPE)).alias("_sum"))
     chunks = fixed.groupBy("_pid", "customer_id").agg(*aggs)
-    last = chunks.groupBy("_pid").agg(F.max("customer_id").alias("customer_id"))
-    tails = chunks.join(last, ["_pid", "customer_id"])
-    # Running totals over each customer's tails, partition by partition.
-    # ``tails`` has at most one row per partition, so these tables are
-    # bounded by the partition count, whatever the data.
-    upto = Window.partitionBy("customer_id").orderBy("_pid").rowsBetween(Window.unboundedPreceding, 0)
-    cum = tails.select(
-        F.col("_pid").alias("_tpid"),
-        F.col("customer_id").alias("_tcust"),
-        F.sum("_cnt").over(upto).alias("_ocnt"),
-        *([F.sum("_sum").over(upto).alias("_osum")] if amount is not None else []),
-    )
-    # A partition's first customer may continue from earlier partitions; its
-    # offset is the running total at the latest earlier partition it ends.
-    starts = fixed.groupBy("_pid").agg(F.min("customer_id").alias("customer_id"))
-    carry = (
-        starts.join(cum, (starts["customer_id"] == cum["_tcust"]) & (cum["_tpid"] < starts["_pid"]))
-        .groupBy("_pid", "customer_id")
-        .agg(
-            F.max_by("_ocnt", "_tpid").alias("_ocnt"),
-            *([F.max_by("_osum", "_tpid").alias("_osum")] if amount is not None else []),
-        )
+    ends = chunks.groupBy("_pid").agg(F.min("customer_id").alias("_first"), F.max("customer_id").alias("_last"))
+    edges = chunks.join(ends, "_pid").where((F.col("customer_id") == F.col("_first")) | (F.col("customer_id") == F.col("_last")))
+    before = Window.partitionBy("customer_id").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = edges.select(
+        "_pid",
+        "customer_id",
+        F.sum("_cnt").over(before).alias("_ocnt"),
+        *([F.sum("_sum").over(before).alias("_osum")] if amount is not None else []),
     )
 
     out = local.join(F.broadcast(carry), ["_pid", "customer_id"], "left")
