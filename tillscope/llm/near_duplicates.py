@@ -159,25 +159,25 @@ def rare_shingle_pairs(some: DataFrame, others: DataFrame, sets: DataFrame, perc
     """Pairs of each document of ``some`` with all of ``others`` that may be similar enough.
 
     Two similar sets share a least number of shingles, which follows from
-    their sizes.  With a set's shingles ordered from rare to common, the first
-    shared one must stand early enough to leave that many, so only the rarest
-    are looked up.  Sets that share too few shingles with all others together
-    drop out as well.  ``others`` includes ``some``.
+    their sizes.  With all shingles ordered from rare to common, the first that
+    two sets share must stand early enough in both to leave that many, so only
+    the rarest of each set are looked up and found.  Sets that share too few
+    shingles with all others together drop out as well.  ``others`` includes
+    ``some``.
     """
     spread = lambda ids: sets.join(ids, "doc_id", "left_semi").select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     held = written(spread(others).join(spread(some).select("shingle").distinct(), "shingle", "left_semi"))
     holders = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = held.join(holders, "shingle")
-    common = shared.groupBy("doc_id").agg(F.count("*").alias("common"))
-    shared = shared.join(common, "doc_id").where(100 * F.col("common") >= percent * F.col("n"))
-
-    # Shingles that no other set holds come first.
-    rarest = Window.partitionBy("doc_id").orderBy("holders", "shingle")
-    left = F.col("common") + 1 - F.row_number().over(rarest)
-    looked_up = shared.join(some, "doc_id", "left_semi").select("shingle", F.col("doc_id").alias("one"), F.col("n").alias("n_one"), left.alias("left"))
-    looked_up = looked_up.where(100 * F.col("left") >= percent * F.col("n_one"))
-    enough = (100 + percent) * F.least("left", "common") >= percent * (F.col("n_one") + F.col("n"))
-    found = looked_up.join(shared.withColumnRenamed("shingle", "same"), (F.col("shingle") == F.col("same")) & (F.col("one") != F.col("doc_id")) & enough)
+
+    # How many shingles a set has from this one on, in the order from rare to common.
+    left = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("shingle")))
+    rarest = held.join(holders, "shingle").select("doc_id", "n", "shingle", left.alias("left"))
+    rarest = rarest.where(100 * F.col("left") >= percent * F.col("n"))
+    rarest = written(rarest.join(some.withColumn("sought", F.lit(True)), "doc_id", "left").fillna(False, "sought"))
+    looked_up = rarest.where("sought").select("shingle", F.col("doc_id").alias("one"), F.col("n").alias("n_one"), F.col("left").alias("left_one"))
+    once = (F.col("one") < F.col("doc_id")) | (~F.col("sought") & (F.col("one") > F.col("doc_id")))
+    enough = (100 + percent) * F.least("left", "left_one") >= percent * (F.col("n_one") + F.col("n"))
+    found = looked_up.join(rarest.withColumnRenamed("shingle", "same"), (F.col("shingle") == F.col("same")) & once & enough)
     return found.select(F.least("one", "doc_id").alias("a"), F.greatest("one", "doc_id").alias("b")).distinct()
 
 
