@@ -257,36 +257,46 @@ def run_daily_on_time(
     lateness limit that are not closed yet - the arrival clock being the
     latest ``received_at`` seen - with their final on-time totals, so every
     day is closed once, days with late rows only included.  Late rows for a closed day
-    still add to its ``n_late`` in the update log.
+    still add to its ``n_late`` in the update log.  What a micro-batch must
+    know of earlier ones is one row per sale date, kept beside the checkpoint,
+    so its cost does not grow with the number of micro-batches.
     """
     stream = daily_on_time(purchase_stream(spark, landing, files_per_trigger), lateness_hours)
     if closed is None:
         return sinks.write_updates(stream, output, checkpoint)
 
+    state = f"{checkpoint.rstrip('/')}/days"
+
     def handle(rows: DataFrame, batch_id: int) -> None:
         rows = rows.persist()
         try:
-            sinks.overwrite_batch(rows.select(*DAY_COLUMNS, "last_arrival"), output, batch_id)
-            # Both clocks are single values: the newest arrival over the
-            # days this batch changed, and the clock of the batches before.
-            # Clocks travel as microseconds since the epoch, free of time zones.
-            clock = rows.agg(F.max(F.unix_micros("last_arrival"))).first()[0]
-            earlier = sinks.read_batches(spark, output).where(F.col(sinks.BATCH_COLUMN) < batch_id)
-            before = earlier.agg(F.max(F.unix_micros("last_arrival"))).first()[0]
-            clock = max((c for c in (clock, before) if c is not None), default=None)
-            deadline = F.unix_micros(sale_deadline(F.col("sale_date"), lateness_hours))
-            days = sinks.latest_per_key(spark, output, ["sale_date"])
-            due = days.where(deadline <= F.lit(clock)).select(*DAY_COLUMNS)
-            if before is not None:
-                done = sinks.read_batches(spark, closed).where(F.col(sinks.BATCH_COLUMN) < batch_id)
-                due = due.join(done.select("sale_date"), "sale_date", "left_anti")
-            sinks.overwrite_batch(due, closed, batch_id)
+            changed = rows.select(*DAY_COLUMNS, "last_arrival")
+            sinks.overwrite_batch(changed, output, batch_id)
+            days = changed.withColumn("closed_in", F.lit(None).cast("bigint"))
+            if batch_id:
+                known = rows.sparkSession.read.parquet(sinks.batch_folder(state, batch_id - 1))
+                days = _newest_days(known, days)
+            # Microseconds since the epoch are free of time zones.
+            clock = days.agg(F.max(F.unix_micros("last_arrival"))).first()[0]
+            due = F.unix_micros(sale_deadline(F.col("sale_date"), lateness_hours)) <= F.lit(clock)
+            closed_in = F.coalesce("closed_in", F.when(due, F.lit(batch_id).cast("bigint")))
+            sinks.overwrite_batch(days.withColumn("closed_in", closed_in), state, batch_id)
+            now = rows.sparkSession.read.parquet(sinks.batch_folder(state, batch_id))
+            sinks.overwrite_batch(now.where(F.col("closed_in") == batch_id).select(*DAY_COLUMNS), closed, batch_id)
         finally:
             rows.unpersist()
 
     return sinks.write_batches(stream, handle, checkpoint, "update")
 
 
+def _newest_days(known: DataFrame, changed: DataFrame) -> DataFrame:
+    """Each day's newest totals, and the micro-batch that closed it, if any."""
+    both = known.withColumn("_new", F.lit(0)).unionByName(changed.withColumn("_new", F.lit(1)))
+    totals = [c for c in DAY_COLUMNS if c != "sale_date"] + ["last_arrival"]
+    newest = F.max_by(F.struct(*totals), "_new").alias("_newest")
+    return both.groupBy("sale_date").agg(newest, F.max("closed_in").alias("closed_in")).select("sale_date", "_newest.*", "closed_in")
+
+
 def run_first_arrivals(spark: SparkSession, landing: str, output: str, checkpoint: str, files_per_trigger=None):
     """Write each invoice's first arrival to ``output`` once, as it arrives."""
 
