@@ -82,4 +82,22 @@ def test_read_feed_files_numbers_lines(spark):
     _write(folder, "purchases_1.csv", PURCHASE_FILES["purchases_1.csv"] + [""])
     got = sorted((r["line_no"], r["line"]) for r in read_feed_files(spark, folder).collect())
     assert [n for n, _ in got] == [1, 2, 3, 4]
-    assert got[0][1].startswith(BOM) and got[1][1].endswith("\r") and got[3][1] == ""
+    # The byte-order mark belongs to the file, not to its first line.
+    assert got[0][1] == HEADER + "\r" and got[1][1].endswith("\r") and got[3][1] == ""
+
+
+def test_large_files_are_numbered_over_several_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="tillscope-csv-")
+    files = {name: [f"{name} {i} {'x' * (i % 90)}" for i in range(1, n + 1)] for name, n in (("a.csv", 20_000), ("b.csv", 7), ("c.csv", 9_000))}
+    for name, lines in files.items():
+        _write(folder, name, lines)
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "100000")
+    try:
+        lines = spark.read.text(folder)
+        assert lines.rdd.getNumPartitions() > 5
+        got = {(r["file_name"], r["line_no"]): r["line"] for r in read_feed_files(spark, folder).collect()}
+    finally:
+        spark.conf.set(size, before)
+    assert got == {(name, i): line for name, lines in files.items() for i, line in enumerate(lines, 1)}

@@ -9,11 +9,10 @@ Two ways in, for two kinds of delivery:
   name and type them, so no guess can change a postcode or a time of day;
 * files whose layouts differ (reordered, extra or missing columns) are read
   as numbered lines with :func:`read_feed_files` and parsed by each file's
-  own header with :mod:`tillscope.sources.feeds`.  Each file is read whole,
-  so this suits delivery files, not multi-gigabyte exports.
+  own header with :mod:`tillscope.sources.feeds`.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillscope.operators.conform import conformed_purchase_columns, fill_default
@@ -79,21 +78,36 @@ def landed_file_name(path: Column) -> Column:
     return F.when(from_folder != "", from_folder).otherwise(F.regexp_extract(path, _BASE_NAME, 1))
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """Whole files (``file_name``, ``text``) split into ``(file_name, line_no, line)``.
+def placed_lines(text: DataFrame) -> DataFrame:
+    """Lines of text files with their file and the split of it they were read in."""
+    return text.select(
+        landed_file_name(F.col("_metadata.file_path")).alias("file_name"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line"),
+    )
+
+
+def number_lines(placed: DataFrame) -> DataFrame:
+    """``(file_name, line_no, line)`` of :func:`placed_lines`, in the order they were read.
 
-    Lines end at a newline; one final newline ends the file rather than
-    starting an empty line.  A carriage return before the newline stays
-    part of the line, as in stored feed lines.
+    Each task knows a line's place in its split; the line counts of a file's
+    earlier splits, one row per split, give the rest.
     """
-    body = F.regexp_replace(F.col("text"), r"\n\z", "")
-    return files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line")).select(
-        "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line"
-    )
+    split = ["path", "split_start"]
+    lines = placed.withColumn("_at", F.monotonically_increasing_id())
+    splits = lines.groupBy(*split).agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select(*split, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    line_no = F.col("_before") + F.col("_at") - F.col("_first") + 1
+    return lines.join(splits, split).select("file_name", line_no.cast("int").alias("line_no"), "line")
 
 
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
-    """Delivered text files under ``path`` as feed lines ``(file_name, line_no, line)``."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    named = files.select(landed_file_name(F.col("_metadata.file_path")).alias("file_name"), F.col("value").alias("text"))
-    return file_lines(named)
+    """Delivered text files under ``path`` as feed lines ``(file_name, line_no, line)``.
+
+    Lines end at a newline; a carriage return before it stays part of the
+    line, as in stored feed lines.  A byte-order mark is not part of the first
+    line.  Large files are read by several tasks.
+    """
+    return number_lines(placed_lines(spark.read.text(path, lineSep="\n", recursiveFileLookup=True)))

@@ -1,7 +1,7 @@
 """Loading delivered purchase CSV files as they land.
 
 Files land whole in a folder.  Each micro-batch takes some whole files,
-splits them into numbered lines and runs the batch CSV loader and
+numbers their lines and runs the batch CSV loader and
 quarantine over them (see :mod:`tillscope.sources.feeds`), so a file is
 bound by its own header however its columns are ordered.  Accepted rows and
 rejected lines go to two outputs, each written per micro-batch with
@@ -12,14 +12,15 @@ batch replaces its own earlier attempt.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscope.sources.csv_files import number_lines
 from tillscope.sources.feeds import PURCHASE_PREFIX, load_purchases_csv, quarantine_feed_lines
 from tillscope.streaming import sinks
-from tillscope.streaming.sources import feed_file_stream, file_lines
+from tillscope.streaming.sources import feed_file_stream
 
 
-def purchase_file_batch(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted purchase rows and rejected lines of a batch of whole files."""
-    lines = file_lines(files.where(F.col("file_name").startswith(PURCHASE_PREFIX)))
+def purchase_file_batch(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted purchase rows and rejected lines of a micro-batch of delivered lines."""
+    lines = number_lines(placed).where(F.col("file_name").startswith(PURCHASE_PREFIX))
     return load_purchases_csv(lines), quarantine_feed_lines(lines)
 
 
@@ -33,13 +34,13 @@ def run_purchase_files(
 ):
     """Load purchase files from ``landing`` into ``output``, rejected lines into ``quarantine``."""
 
-    def handle(files: DataFrame, batch_id: int) -> None:
-        files = files.persist()
+    def handle(placed: DataFrame, batch_id: int) -> None:
+        placed = placed.persist()
         try:
-            loaded, rejected = purchase_file_batch(files)
+            loaded, rejected = purchase_file_batch(placed)
             sinks.overwrite_batch(loaded, output, batch_id)
             sinks.overwrite_batch(rejected, quarantine, batch_id)
         finally:
-            files.unpersist()
+            placed.unpersist()
 
     return sinks.write_batches(feed_file_stream(spark, landing, files_per_trigger), handle, checkpoint)

@@ -1,7 +1,5 @@
 """Streaming readers for landing folders.
 
-``file_lines`` (re-exported here) splits whole files into numbered lines.
-
 A landing folder receives new files over time.  Spark's file source keeps a
 log of the files it has taken in the query's checkpoint, so after a restart
 it goes on with the files it has not seen, and each file is read once.
@@ -10,10 +8,9 @@ taken oldest first.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillscope.schemas import RAW_PURCHASES_SCHEMA
-from tillscope.sources.csv_files import file_lines, landed_file_name
+from tillscope.sources.csv_files import placed_lines
 
 
 def purchase_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -25,17 +22,13 @@ def purchase_stream(spark: SparkSession, landing: str, files_per_trigger: int |
 
 
 def feed_file_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Delivered CSV text files as whole files: ``file_name`` and ``text``.
+    """Lines of delivered CSV text files; ``csv_files.number_lines`` numbers those of a micro-batch.
 
-    Each file is one row, so a file never straddles two micro-batches.
-    Files are read recursively, so a landing folder may hold the files
-    themselves or one folder per file.
+    The file source takes whole files, so a file never straddles two
+    micro-batches.  Files are read recursively, so a landing folder may hold
+    the files themselves or one folder per file.
     """
-    reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    files = reader.load(landing)
-    return files.select(
-        landed_file_name(F.col("_metadata.file_path")).alias("file_name"),
-        F.col("value").alias("text"),
-    )
+    return placed_lines(reader.load(landing))
