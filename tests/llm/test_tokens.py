@@ -9,7 +9,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from tillscope.llm.piece_counts import PieceCounter, piece_counts
+from tillscope.llm.piece_counts import PieceCounter, piece_counts, read_pieces
 from tillscope.llm.sentencepiece_codec import PieceCodec, encode_documents, round_trip_digests
 from tillscope.llm.token_files import WordTokenizer, pack, read_token_files, unpack, write_token_files
 from tillscope.sources.shared import shared_folder
@@ -92,3 +92,25 @@ def test_piece_counts_of_odd_documents(odd_docs, no_docs):
     assert got[5] == got[6] == got[7] == (0, 0, 0)
     assert got[8] == (2, 2, 2)
     assert piece_counts(no_docs, {"w"}, set()).collect() == []
+
+
+def greedy_with_bytes(word, pieces):
+    text, at, n = "\u2581" + word, 0, 0
+    while at < len(text):
+        end = next((e for e in range(min(len(text), at + 64), at, -1) if text[at:e] in pieces), None)
+        at, n = (end, n + 1) if end else (at + 1, n + len(text[at].encode()))
+    return n
+
+
+def test_piece_counts_with_a_real_vocabulary(spark, tokenizers):
+    file = f"{tokenizers}/piece_bpe_32k.model"
+    library = sentencepiece.SentencePieceProcessor(model_file=file)
+    pieces = {library.id_to_piece(i) for i in range(library.get_piece_size()) if not (library.is_byte(i) or library.is_control(i) or library.is_unknown(i))}
+    counter = PieceCounter(*read_pieces(file))
+    assert counter.count("2024") == len(library.encode("2024")) == 5
+    odd = ["ñandú", "ça", "años", "¿qué?", "今天天气很好我们去公园散步吧", "ภาษาไทย", "😀x", "a\u2581b", "\u2581", "\x00", "\U00013000"]
+    for word in odd + [w for text in random_texts(3_000) for w in text.split()]:
+        assert counter.count(word) == greedy_with_bytes(word, pieces), word
+    docs = spark.createDataFrame([(1, "2024 2024"), (2, " ".join(odd[:5]))], "doc_id bigint, text string")
+    got = {r.doc_id: r[1:] for r in piece_counts(docs, *read_pieces(file)).collect()}
+    assert got == {1: (2, 10, 0), 2: (5, sum(greedy_with_bytes(w, pieces) for w in odd[:5]), 0)}
