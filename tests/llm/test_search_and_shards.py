@@ -9,7 +9,8 @@ from tests.llm.conftest import words
 from tillscope.llm.benchmark_leaks import benchmark_leaks
 from tillscope.llm.curve_shards import curve_shards, hilbert_index
 from tillscope.llm.license_scan import file_licences
-from tillscope.llm.url_filter import HostFilter, Rule, judge_urls
+from tillscope.llm.jobs import page_url_verdicts
+from tillscope.llm.url_filter import HostFilter, Rule, hosts_under, judge_urls
 
 
 def test_items_inside_long_and_odd_documents(spark, odd_docs, no_docs):
@@ -61,6 +62,22 @@ def test_url_rules_and_block_list(spark):
     assert judge_urls(pages.limit(0), rules, blocked).collect() == []
 
 
+def test_domains_cover_their_subdomains(spark):
+    hosts = ["ads.org", "m.ads.org", "a.b.ads.org", "bads.org", "org", "ads.org.uk", "", None, "m.ads.org"]
+    found = hosts_under(spark.createDataFrame([(h,) for h in hosts], "host string"), spark.createDataFrame([("Ads.org",), (None,)], "host string"))
+    assert sorted(r.host for r in found.collect()) == ["a.b.ads.org", "ads.org", "m.ads.org"]
+
+
+def test_block_list_decides_pages_without_a_rule(spark, tmp_path):
+    # Made-up hosts, one of each category and two that are not listed.
+    hosts = ["blog.adult-x.example.net", "m.free-bets.example.org", "cheap-pills.example.org", "ads-track.example.org", "www.spam-farm.example.net"]
+    harmless = ["blog.example.net", "not-adult-x.example.org"]
+    rows = [(i, f"https://{h}/de/page") for i, h in enumerate(hosts + harmless)]
+    spark.createDataFrame(rows, "page_id bigint, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r.host: (r.rule, r.verdict) for r in page_url_verdicts(spark, str(tmp_path)).collect()}
+    assert got == {**dict.fromkeys(hosts, (None, "block")), **dict.fromkeys(harmless, (None, "allow"))}
+
+
 def test_block_list_is_exact_for_every_host(spark):
     hosts = spark.range(20_000).select(F.concat(F.lit("h"), "id").alias("host"), (F.col("id") % 3 == 0).alias("listed"))
     listed = HostFilter(hosts.where("listed").select("host"), hosts.select("host"))

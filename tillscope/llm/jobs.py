@@ -20,7 +20,7 @@ from tillscope.llm.quality_classifier import quality_scores
 from tillscope.llm.quality_rules import quality_verdicts
 from tillscope.llm.sentencepiece_codec import round_trip_digests
 from tillscope.llm.token_files import read_token_files, write_token_files
-from tillscope.llm.url_filter import Rule, host_of, judge_urls
+from tillscope.llm.url_filter import Rule, host_of, hosts_under, judge_urls
 from tillscope.sources.shared import shared_folder
 
 URL_RULES = [
@@ -30,7 +30,18 @@ URL_RULES = [
     Rule("block", "net", "/es/"),
     Rule("block", "net", "/fr/"),
 ]
-#: Hosts with one of these words in their name go on the block list.
+#: The block list: domains by category, blocked with their subdomains.
+BLOCKED_DOMAINS = {
+    "adult": ["adult-x.example.com", "adult-x.example.net", "adult-x.example.org"],
+    "gambling": [
+        "casino-win.example.com", "casino-win.example.net", "casino-win.example.org",
+        "free-bets.example.com", "free-bets.example.net", "free-bets.example.org",
+    ],
+    "pharmacy": ["cheap-pills.example.com", "cheap-pills.example.net", "cheap-pills.example.org"],
+    "tracking": ["ads-track.example.com", "ads-track.example.net", "ads-track.example.org"],
+    "spam": ["spam-farm.example.com", "spam-farm.example.net", "spam-farm.example.org"],
+}
+#: Hosts with one of these words in their name are blocked too, listed or not.
 BLOCKED_WORDS = ["spam", "casino", "porn", "torrent"]
 
 
@@ -96,7 +107,9 @@ def document_piece_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """All page URLs, judged by rules and by a block list of the hosts with telling names."""
+    """All page URLs, judged by rules and by a block list of domains and telling names."""
     pages = _table(spark, folder, "pages")
     hosts = pages.select(host_of(F.col("url")).alias("host")).distinct()
-    return judge_urls(pages, URL_RULES, hosts.where(F.col("host").rlike("|".join(BLOCKED_WORDS))))
+    domains = spark.createDataFrame([(d,) for listed in BLOCKED_DOMAINS.values() for d in listed], "host string")
+    named = hosts.where(F.col("host").rlike("|".join(BLOCKED_WORDS)))
+    return judge_urls(pages, URL_RULES, hosts_under(hosts, domains).union(named))

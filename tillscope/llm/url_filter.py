@@ -95,6 +95,15 @@ class HostFilter:
         return F.coalesce(found, F.lit(False))
 
 
+def hosts_under(hosts: DataFrame, domains: DataFrame) -> DataFrame:
+    """Each different host of ``hosts(host)`` that is one of ``domains(host)`` or a subdomain of one."""
+    labels = F.split("host", r"\.")
+    above = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.slice(labels, n, F.size(labels)), "."))
+    ends = hosts.select("host").where("host IS NOT NULL").distinct().select("host", F.explode(above).alias("domain"))
+    listed = domains.select(F.translate("host", _UPPER, _LOWER).alias("domain"))
+    return ends.join(listed, "domain", "left_semi").select("host").distinct()
+
+
 def judge_urls(pages: DataFrame, rules: list[Rule], blocked: DataFrame) -> DataFrame:
     """``(page_id, host, path, rule, verdict)`` for each row of ``pages(page_id, url)``.
 
