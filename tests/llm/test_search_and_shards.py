@@ -1,6 +1,7 @@
 """Benchmark search, licences, URL verdicts and shards on made-up rows."""
 
 import itertools
+import textwrap
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.conftest import words
 from tillscope.llm.benchmark_leaks import benchmark_leaks
 from tillscope.llm.curve_shards import curve_shards, hilbert_index
-from tillscope.llm.license_scan import file_licences
+from tillscope.llm.license_scan import TEXTS, file_licences
 from tillscope.llm.jobs import page_url_verdicts
 from tillscope.llm.url_filter import HostFilter, Rule, hosts_under, judge_urls
 
@@ -44,6 +45,46 @@ def test_licences_stated_and_inherited(spark):
     }
 
 
+GPL_HEADER = """\
+This file is part of Example.
+
+Example is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version {} of the License, or
+(at your option) any later version.
+
+Example is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+
+
+def test_usual_licence_texts(spark):
+    texts = {f.stem: f.read_text(encoding="utf-8") for f in TEXTS.glob("*.txt")}
+    commented = lambda text, mark: "\n".join(mark + line for line in text.split("\n"))
+    wrapped = lambda text: "\n\n".join(textwrap.fill(p, 60) for p in text.split("\n\n"))
+    grant = next(p for p in texts["MIT"].split("\n\n") if p.startswith("Permission"))
+    files = {f"{name}/COPYING": (wrapped(text), name) for name, text in texts.items()}
+    files |= {
+        "h/a.py": (commented(GPL_HEADER.format(3), "# ") + "\nimport os\nprint(os.name)", "GPL-3.0"),
+        "h/b.c": ("/*\n" + commented(GPL_HEADER.format(2), " * ") + "\n */\nint main() {}", "GPL-2.0"),
+        "h/c.c": ("/*\n" + wrapped(texts["BSD-2-Clause"]) + "\n*/\nint main() {}", "BSD-2-Clause"),
+        "h/d.txt": ("About\n\n" + grant + "\n\nand more", "MIT"),
+        "h/e.txt": ("About\n\n" + wrapped(grant) + "\n\nand more", "MIT"),
+        "h/f.txt": (wrapped("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"), "BSD-3-Clause"),
+        "t/a": ("GNU GENERAL PUBLIC LICENSE", "GPL"),
+        "t/b": ("   GNU GENERAL PUBLIC LICENSE\n     Version 3, 29 June 2007\n\nand more", "GPL-3.0"),
+        "t/c": ("# MIT License\nand more", "MIT"),
+        "t/d": ("License", None),
+        "s/a": ("// SPDX-License-Identifier: GPL-3.0-or-later\nint x;", "GPL-3.0"),
+        "s/b": ("/* SPDX-License-Identifier: (MIT OR Apache-2.0) */", "(MIT OR Apache-2.0)"),
+        "s/c": ("# SPDX-License-Identifier: NONE", None),
+    }
+    rows = [(path, text) for path, (text, _) in files.items()] + [("GPL-3.0/src/x.py", "print(1)")]
+    got = {r.path: r.licence for r in file_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {path: licence for path, (_, licence) in files.items()} | {"GPL-3.0/src/x.py": "GPL-3.0"}
+
+
 def test_url_rules_and_block_list(spark):
     rules = [Rule("allow", "com", "/"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/")]
     urls = [
