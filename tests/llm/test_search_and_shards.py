@@ -23,6 +23,12 @@ def test_items_inside_long_and_odd_documents(spark, odd_docs, no_docs):
     assert benchmark_leaks(odd_docs, benchmark.limit(0)).collect() == []
 
 
+def test_items_with_one_id_are_all_searched(spark, odd_docs):
+    benchmark = spark.createDataFrame([(1, words(30_000, 40)), (1, words(200, 20)), (1, words(70_000, 20))], "item_id bigint, text string")
+    found = sorted((r.doc_id, r.item_id, r.n_shared) for r in benchmark_leaks(odd_docs, benchmark.coalesce(1)).collect())
+    assert found == [(4, 1, 16), (10, 1, 36)]
+
+
 def test_licences_stated_and_inherited(spark):
     files = [
         ("r/LICENSE", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software\nand more"),

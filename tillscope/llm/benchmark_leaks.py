@@ -30,16 +30,18 @@ BLOCK_SHINGLES = 4_000_000
 _SCHEMA = "doc_id bigint, item_id bigint, n_shared bigint, n_item_shingles bigint, containment double"
 
 
-def _blocks(benchmark: DataFrame, words: int) -> Iterator[dict[int, np.ndarray]]:
-    """The items' shingle sets, in blocks of bounded size."""
-    block: dict[int, np.ndarray] = {}
+def _blocks(benchmark: DataFrame, words: int) -> Iterator[list[tuple[int, np.ndarray]]]:
+    """The id and shingle set of each item, in blocks of bounded size."""
+    block: list[tuple[int, np.ndarray]] = []
+    size = 0
     for row in benchmark.toLocalIterator():
         shingles, _ = shingle_hashes(*word_hashes(pa.array([row.text], pa.string()), letters_only=True), words)
         if len(shingles):
-            block[row.item_id] = np.unique(shingles)
-        if sum(map(len, block.values())) >= BLOCK_SHINGLES:
+            block.append((row.item_id, np.unique(shingles)))
+            size += len(block[-1][1])
+        if size >= BLOCK_SHINGLES:
             yield block
-            block = {}
+            block, size = [], 0
     yield block
 
 
@@ -51,7 +53,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, thres
     Z) and ASCII punctuation do not matter.  An item with fewer words is one
     shingle and matches only a text of exactly these words.  Items and
     documents without words, and rows without an id, give nothing; repeated
-    documents give a row each; of items with one ``item_id``, the last counts.
+    documents give a row each, and so do benchmark rows with one ``item_id``.
     Benchmarks of any size work: the documents are read once for each block of
     items.
     """
@@ -65,16 +67,15 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, thres
     return out
 
 
-def _search(items: dict[int, np.ndarray], words: int, threshold: float, values: int, spark):
-    ids = list(items)
-    sampled = [np.sort(items[i])[:values] for i in ids]
+def _search(items: list[tuple[int, np.ndarray]], words: int, threshold: float, values: int, spark):
+    sampled = [np.sort(shingles)[:values] for _, shingles in items]
     probes = np.concatenate([*sampled, np.zeros(0, np.uint64)])
-    owners = np.repeat(np.arange(len(ids)), [len(s) for s in sampled])
+    owners = np.repeat(np.arange(len(items)), [len(s) for s in sampled])
     order = np.argsort(probes, kind="stable")
-    shared = spark.sparkContext.broadcast((items, ids, probes[order], owners[order]))
+    shared = spark.sparkContext.broadcast((items, probes[order], owners[order]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, ids, probes, owners = shared.value
+        items, probes, owners = shared.value
         # A first look by the hash's leading bits spares most shingles the search.
         marked = np.zeros(1 << 20, dtype=bool)
         marked[(probes >> np.uint64(44)).astype(np.int64)] = True
@@ -90,10 +91,10 @@ def _search(items: dict[int, np.ndarray], words: int, threshold: float, values:
                 own = docs == doc
                 held = np.unique(shingles[bounds[doc] : bounds[doc + 1]])
                 for item in np.unique(np.concatenate([owners[a:b] for a, b in set(zip(first[own], last[own]))])):
-                    wanted = items[ids[item]]
+                    item_id, wanted = items[item]
                     n = int(np.isin(wanted, held, assume_unique=True).sum())
                     if n >= threshold * len(wanted) - 1e-9:
-                        rows.append((batch["doc_id"][int(doc)].as_py(), ids[item], n, len(wanted), n / len(wanted)))
+                        rows.append((batch["doc_id"][int(doc)].as_py(), item_id, n, len(wanted), n / len(wanted)))
             columns = list(zip(*rows)) or [[]] * 5
             types = [pa.int64()] * 4 + [pa.float64()]
             names = ["doc_id", "item_id", "n_shared", "n_item_shingles", "containment"]
