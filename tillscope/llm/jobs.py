@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from tillscope.llm.benchmark_leaks import benchmark_leaks
 from tillscope.llm.curve_shards import curve_shards
+from tillscope.llm.item_search import search_items
 from tillscope.llm.near_duplicates import near_duplicates
+from tillscope.llm.nearest_vectors import best_matches
+from tillscope.llm.periodic_runs import periodic_runs
 from tillscope.llm.piece_counts import piece_counts, read_pieces
 from tillscope.llm.quality_classifier import quality_scores
 from tillscope.llm.quality_rules import quality_verdicts
@@ -113,3 +116,36 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     domains = spark.createDataFrame([(d,) for listed in BLOCKED_DOMAINS.values() for d in listed], "host string")
     named = hosts.where(F.col("host").rlike("|".join(BLOCKED_WORDS)))
     return judge_urls(pages, URL_RULES, hosts_under(hosts, domains).union(named))
+
+
+def ranked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item best."""
+    return search_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), top=20)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How each document repeats itself: its strongest run, and digests of all runs and of the text without them.
+
+    The strongest run has the most periods; the first of them, and of those at
+    one place the one with the shortest period, counts.
+    """
+    stronger = lambda a, b: b.length * a.period - a.length * b.period
+    first = F.array_sort("runs", lambda a, b: F.when(stronger(a, b) != 0, F.signum(stronger(a, b).cast("double"))).when(a.start != b.start, F.signum((a.start - b.start).cast("double"))).otherwise(F.signum((a.period - b.period).cast("double"))).cast("int"))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period)), "\n")
+    found = periodic_runs(docs).withColumn("best", F.get(first, 0))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(listed, F.lit("\n"))).otherwise("").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def closest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors closest to every hundredth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return best_matches(vectors.where("vec_id % 100 = 0"), vectors, top=10)
