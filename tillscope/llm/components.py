@@ -11,32 +11,51 @@ from tillscope.llm.storage import written
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links(a, b)``; the component is its smallest node.
 
-    Each pass moves every node to the neighbour that comes first in a fresh
-    pseudo-random order and redraws the links between those neighbours.  That
-    shrinks any graph, long chains too, by a constant factor on average, so
-    the number of passes grows with the logarithm of the largest component.
+    Each pass moves every node to its best-linked neighbour, unless it has more
+    links itself, and redraws the links between the nodes moved to.  Equal
+    nodes are ordered anew at random in each pass.  Groups around a centre so
+    vanish in one pass, and any other graph, long chains too, shrinks by a
+    constant factor on average.  Components are then read off backwards, from
+    the few nodes of the last pass to all nodes of the first.
     """
     links = written(links.select("a", "b").where("a <> b").distinct())
-    labels = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
-    labels = labels.withColumn("label", F.col("node"))
-    turn = 0
+    passes: list[DataFrame] = []
     while not links.isEmpty():
-        turn += 1
         both = links.union(links.select("b", "a"))
-        order = F.xxhash64(F.lit(turn), "b")
-        own = F.xxhash64(F.lit(turn), "a")
-        first = both.groupBy("a").agg(F.min(F.struct(order.alias("o"), F.col("b").alias("to"))).alias("m"))
-        moves = written(first.select(F.col("a").alias("was"), F.when(F.col("m.o") < own, F.col("m.to")).otherwise(F.col("a")).alias("to")))
-        labels = written(
-            labels.join(moves, F.col("label") == F.col("was"), "left").select("node", F.coalesce("to", "label").alias("label"))
-        )
-        links = (
+        rank = F.struct((-F.count("*")).alias("links"), F.xxhash64(F.lit(len(passes)), "a").alias("o"), F.col("a").alias("to"))
+        ranks = both.groupBy("a").agg(rank.alias("own"))
+        first = both.join(ranks, "a").groupBy("b").agg(F.min("own").alias("best")).withColumnRenamed("b", "a")
+        moves = written(first.join(ranks, "a").select(F.col("a").alias("was"), F.least("best", "own")["to"].alias("to")))
+        passes.append(moves)
+        links = written(
             links.join(moves.select(F.col("was").alias("a"), F.col("to").alias("x")), "a")
             .join(moves.select(F.col("was").alias("b"), F.col("to").alias("y")), "b")
             .where("x <> y")
             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
             .distinct()
         )
-        links = written(links)
+    if not passes:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    labels = passes.pop().toDF("node", "label")
+    while passes:
+        moves = passes.pop().toDF("node", "to")
+        labels = moves.join(labels.withColumnRenamed("node", "to"), "to", "left").select("node", F.coalesce("label", "to").alias("label"))
+    labels = written(labels)
     names = labels.groupBy("label").agg(F.min("node").alias("component"))
     return written(labels.join(names, "label").select("node", "component"))
+
+
+def merged_components(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """``parts(node, component)`` after further ``links(a, b)``, of which nodes may be new.
+
+    Only the links between different components are solved, as a graph of
+    components, which is small however large these are.
+    """
+    of = lambda side, name: parts.select(F.col("node").alias(side), F.col("component").alias(name))
+    between = links.join(of("a", "x"), "a", "left").join(of("b", "y"), "b", "left").select(F.coalesce("x", "a").alias("a"), F.coalesce("y", "b").alias("b"))
+    renamed = connected_components(between)
+    if renamed.isEmpty():
+        return parts
+    names = renamed.select(F.col("node").alias("component"), F.col("component").alias("name"))
+    alone = renamed.join(parts, "node", "left_anti")
+    return written(parts.join(names, "component", "left").select("node", F.coalesce("name", "component").alias("component")).union(alone))

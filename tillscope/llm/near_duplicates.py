@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.llm.components import connected_components
+from tillscope.llm.components import connected_components, merged_components
 from tillscope.llm.shingles import mix, shingle_hashes, signatures, word_hashes
 from tillscope.llm.storage import stored, written
 
@@ -192,14 +192,6 @@ def _apart(pairs: DataFrame, parts: DataFrame) -> DataFrame:
     )
 
 
-def _merged(parts: DataFrame, links: DataFrame) -> DataFrame:
-    """The components after further links; members hang on their component's smallest document."""
-    links = written(links)
-    if links.isEmpty():
-        return parts
-    return connected_components(links.union(parts.select(F.col("node").alias("a"), F.col("component").alias("b"))))
-
-
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for each row of ``docs(doc_id, text)``.
 
@@ -234,22 +226,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = written(_confirmed(pairs, sets, percent))
     parts = connected_components(links)
 
+    # The best-linked documents of each quarter of a region, found without gathering the region.
     degrees = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("degree"))
-    ranked = Window.partitionBy("region").orderBy(F.desc("degree"), "hub")
-    hubs = (
-        crowded.join(degrees, "doc_id")
-        .select("region", "degree", F.col("doc_id").alias("hub"))
-        .withColumn("rank", F.row_number().over(ranked))
-        .where(F.col("rank") <= HUBS)
-        .select("region", "hub")
-    )
+    best = F.max(F.struct("degree", (-F.col("doc_id")).alias("first"))).alias("m")
+    quarters = crowded.join(degrees, "doc_id").groupBy("region", F.pmod(F.xxhash64("doc_id"), F.lit(HUBS)).alias("quarter")).agg(best)
+    hubs = quarters.select("region", (-F.col("m.first")).alias("hub"))
     spokes = crowded.join(hubs, "region").where("doc_id <> hub")
     spokes = spokes.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
-    merged = _merged(parts, _confirmed(_apart(spokes, parts), sets, percent))
+    merged = merged_components(parts, _confirmed(_apart(spokes, parts), sets, percent))
 
     outside = written(_outside(crowded, merged))
     rare = rare_shingle_pairs(outside, crowded.select("doc_id").distinct(), sets, percent)
-    merged = _merged(merged, _confirmed(_apart(rare, merged), sets, percent))
+    merged = merged_components(merged, _confirmed(_apart(rare, merged), sets, percent))
 
     by_class = classes.join(merged, F.col("doc_id") == F.col("node"), "left").select(
         *key, F.coalesce("component", "doc_id").alias("of_class")
