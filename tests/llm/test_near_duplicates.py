@@ -46,7 +46,7 @@ def test_rare_shingles_find_every_similar_pair(spark):
     similar = {
         (min(a, b), max(a, b)) for a in some for b in sets if a != b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
     }
-    found = rare_shingle_pairs(spark.createDataFrame([(i,) for i in some], "doc_id bigint"), table.select("doc_id"), table, 80)
+    found = rare_shingle_pairs(spark.createDataFrame([(i,) for i in some], "doc_id bigint"), table.selectExpr("doc_id", "doc_id AS part"), table, 80)
     pairs = {tuple(r) for r in found.collect()}
     assert similar and similar <= pairs and max(b for _, b in pairs) < 150
 

@@ -146,10 +146,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _outside(crowded: DataFrame, parts: DataFrame) -> DataFrame:
-    """Documents of crowded regions that are not in the region's largest component."""
-    members = crowded.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    members = members.select("region", "doc_id", F.coalesce("component", "doc_id").alias("part"))
+def _outside(members: DataFrame) -> DataFrame:
+    """Documents of ``members(region, doc_id, part)`` that are not in their region's largest component."""
     sizes = members.groupBy("region", "part").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("region").agg(F.max(F.struct("n", "part")).alias("m")).select("region", F.col("m.part").alias("main"))
     return members.join(largest, "region").where("part <> main").select("doc_id").distinct()
@@ -162,22 +160,22 @@ def rare_shingle_pairs(some: DataFrame, others: DataFrame, sets: DataFrame, perc
     their sizes.  With all shingles ordered from rare to common, the first that
     two sets share must stand early enough in both to leave that many, so only
     the rarest of each set are looked up and found.  Sets that share too few
-    shingles with all others together drop out as well.  ``others`` includes
-    ``some``.
+    shingles with all others together drop out as well.  ``others(doc_id, part)``
+    includes ``some(doc_id)``; documents of one ``part`` are not paired.
     """
-    spread = lambda ids: sets.join(ids, "doc_id", "left_semi").select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    spread = lambda ids: sets.join(ids, "doc_id").select(*ids.columns, F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     held = written(spread(others).join(spread(some).select("shingle").distinct(), "shingle", "left_semi"))
     holders = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
 
     # How many shingles a set has from this one on, in the order from rare to common.
     left = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("shingle")))
-    rarest = held.join(holders, "shingle").select("doc_id", "n", "shingle", left.alias("left"))
+    rarest = held.join(holders, "shingle").select("doc_id", "part", "n", "shingle", left.alias("left"))
     rarest = rarest.where(100 * F.col("left") >= percent * F.col("n"))
     rarest = written(rarest.join(some.withColumn("sought", F.lit(True)), "doc_id", "left").fillna(False, "sought"))
-    looked_up = rarest.where("sought").select("shingle", F.col("doc_id").alias("one"), F.col("n").alias("n_one"), F.col("left").alias("left_one"))
+    looked_up = rarest.where("sought").select("shingle", F.col("doc_id").alias("one"), F.col("part").alias("part_one"), F.col("n").alias("n_one"), F.col("left").alias("left_one"))
     once = (F.col("one") < F.col("doc_id")) | (~F.col("sought") & (F.col("one") > F.col("doc_id")))
     enough = (100 + percent) * F.least("left", "left_one") >= percent * (F.col("n_one") + F.col("n"))
-    found = looked_up.join(rarest.withColumnRenamed("shingle", "same"), (F.col("shingle") == F.col("same")) & once & enough)
+    found = looked_up.join(rarest.withColumnRenamed("shingle", "same"), (F.col("shingle") == F.col("same")) & (F.col("part_one") != F.col("part")) & once & enough)
     return found.select(F.least("one", "doc_id").alias("a"), F.greatest("one", "doc_id").alias("b")).distinct()
 
 
@@ -235,9 +233,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     spokes = spokes.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
     merged = merged_components(parts, _confirmed(_apart(spokes, parts), sets, percent))
 
-    outside = written(_outside(crowded, merged))
-    rare = rare_shingle_pairs(outside, crowded.select("doc_id").distinct(), sets, percent)
-    merged = merged_components(merged, _confirmed(_apart(rare, merged), sets, percent))
+    members = crowded.join(merged.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    members = members.select("region", "doc_id", F.coalesce("component", "doc_id").alias("part"))
+    outside = written(_outside(members))
+    rare = rare_shingle_pairs(outside, members.select("doc_id", "part").distinct(), sets, percent)
+    merged = merged_components(merged, _confirmed(rare, sets, percent))
 
     by_class = classes.join(merged, F.col("doc_id") == F.col("node"), "left").select(
         *key, F.coalesce("component", "doc_id").alias("of_class")
