@@ -61,3 +61,13 @@ def test_classifier_without_use_of_labels(spark, odd_docs, no_docs):
     rows = quality_scores(odd_docs, one_class).collect()
     assert len(rows) == odd_docs.count() and all(r.kept and r.quality is None for r in rows)
     assert quality_scores(no_docs, one_class).collect() == []
+
+
+def test_classifier_with_odd_documents(spark, odd_docs):
+    docs = spark.createDataFrame(list(documents(600)), SCHEMA).withColumn("doc_id", F.col("doc_id") + 100)
+    columns = ["doc_id", "text", "lang", "source"]
+    labels = docs.select("doc_id", "quality").union(spark.createDataFrame([(2, 1), (2, 0), (None, 1), (5, 0)], "doc_id bigint, quality int"))
+    rows = quality_scores(docs.select(columns).union(odd_docs.select(columns)), labels).collect()
+    assert len(rows) == 600 + odd_docs.count() and all(0 <= r.quality <= 1 and r.kept == (r.quality >= 0.5) for r in rows)
+    again = [r.quality for r in rows if r.doc_id == 2]
+    assert len(again) == 2 and again[0] == again[1]

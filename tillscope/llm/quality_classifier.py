@@ -14,15 +14,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillscope.llm.shingles import word_hashes
-from tillscope.llm.storage import stored
+from tillscope.llm.storage import stored, written
 
-#: Labelled documents that the classifiers are fitted on at most, a quarter of them for calibration.
+#: Labelled documents that the classifiers are fitted on if there are more, about; a quarter of them for calibration.
 FIT_ROWS = 8_000
-#: Documents that one view passes to the other in a round, for each class.
+#: Documents that one view passes to the other in a round, for each class and on average.
 PASSED_ROWS = 500
 ROUNDS = 3
 #: How sure a view must be to pass a document on.
@@ -102,6 +102,19 @@ def _scores(weights: tuple[np.ndarray, np.ndarray]):
 _SCORES = "doc_id bigint, content_score double, page_score double"
 
 
+def _share_of(seed: int) -> Column:
+    """A fixed pseudo-random number from 0 to 1 for each ``doc_id``."""
+    return F.xxhash64(F.lit(seed), "doc_id") / 2.0**64 + 0.5
+
+
+def _features(views: DataFrame, chosen: DataFrame) -> list[Row]:
+    """The rows of ``chosen``, some thousand documents, with their features, one for each document and in fixed order."""
+    names = [c for c in chosen.columns if c != "doc_id"]
+    first = F.min(F.struct("content", "page")).alias("v")
+    found = views.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", *names).agg(first).select("doc_id", *names, "v.*")
+    return sorted(found.collect(), key=lambda r: (zlib.crc32(str(r.doc_id).encode()), r.doc_id, *(r[c] for c in names)))
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """``(doc_id, content_score, page_score, quality, kept)`` for each row of ``docs``.
 
@@ -117,8 +130,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> Da
     columns = [F.col(c).cast("string").alias(c) for c in ("text", "source", "lang")]
     views = stored(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), *columns).mapInArrow(_views, "doc_id bigint, content binary, page binary"))
     known = labels.where("quality IN (0, 1)").groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(F.min("quality").alias("good"))
-    # A fixed pseudo-random order, so that the same tables give the same classifiers.
-    some = views.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_ROWS).collect()
+    # Ids alone decide who is chosen; features are fetched for those few.
+    known = written(known.join(views.select("doc_id"), "doc_id", "left_semi"))
+    some = _features(views, known.where(_share_of(-1) < FIT_ROWS / max(known.count(), 1)))
     good = np.array([float(r.good) for r in some])
     aside = np.arange(len(some)) % 4 == 0
     if min((good[aside] == v).sum() for v in (0, 1)) == 0 or len(set(good[~aside])) < 2:
@@ -127,7 +141,6 @@ def quality_scores(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> Da
 
     labelled = {c: _matrix([r[c] for r in some]) for c in ("content", "page")}
     passed: dict[str, tuple[list[bytes], list[float]]] = {"content": ([], []), "page": ([], [])}
-    unlabelled = views.join(known, "doc_id", "left_anti")
     limit = float(np.log(SURE / (1 - SURE)))
     share = good.mean()
 
@@ -138,16 +151,16 @@ def quality_scores(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> Da
 
     for turn in range(ROUNDS):
         weights = (fitted("content"), fitted("page"))
-        judged = unlabelled.mapInArrow(_scores(weights), _SCORES)
-        sure = judged.select(
-            "doc_id", F.explode(F.array(F.struct(F.lit("page").alias("to"), F.col("content_score").alias("s")), F.struct(F.lit("content").alias("to"), F.col("page_score").alias("s")))).alias("p")
-        ).where(F.abs("p.s") >= limit)
-        sure = sure.select("doc_id", "p.to", (F.col("p.s") > 0).cast("double").alias("good"))
-        order = Window.partitionBy("to", "good").orderBy(F.xxhash64(F.lit(turn), "doc_id"), "doc_id")
+        scores = views.mapInArrow(_scores(weights), _SCORES)
+        told = lambda to, score: F.struct(F.lit(to).alias("to"), F.when(F.abs(score) >= limit, (F.col(score) > 0).cast("double")).alias("good"))
+        sure = scores.select("doc_id", F.explode(F.array(told("page", "content_score"), told("content", "page_score"))).alias("p"))
+        sure = written(sure.select("doc_id", "p.*").where("good IS NOT NULL").join(known, "doc_id", "left_anti"))
         # As many of each class as the labels have, so that the classes keep their shares.
-        most = F.when(F.col("good") == 1, F.lit(round(2 * PASSED_ROWS * share))).otherwise(F.lit(round(2 * PASSED_ROWS * (1 - share))))
-        chosen = sure.withColumn("n", F.row_number().over(order)).where(F.col("n") <= 2 * PASSED_ROWS).where(F.col("n") <= most)
-        for r in views.join(F.broadcast(chosen), "doc_id").select("to", "good", "content", "page").collect():
+        wanted = F.lit(0.0)
+        for r in sure.groupBy("to", "good").agg(F.count("*").alias("n")).collect():
+            most = 2 * PASSED_ROWS * (share if r.good else 1 - share)
+            wanted = F.when((F.col("to") == r.to) & (F.col("good") == r.good), most / r.n).otherwise(wanted)
+        for r in _features(views, sure.where(_share_of(turn) < wanted).distinct()):
             passed[r.to][0].append(r[r.to])
             passed[r.to][1].append(r.good)
 
