@@ -49,6 +49,19 @@ def test_noise_is_an_outlier(spark):
     assert {(r.quality, r.kept) for r in verdicts.select("quality", "kept").distinct().collect()} == {(0, False), (1, True)}
 
 
+def test_noise_in_a_small_source_beside_a_large_one(spark):
+    docs = spark.createDataFrame(list(documents(600)), SCHEMA).withColumn("source", F.when(F.col("doc_id") < 560, "large").otherwise(F.concat(F.lit("small"), F.col("doc_id") % 2)))
+    verdicts = quality_verdicts(docs).join(docs.select("doc_id", "quality"), "doc_id")
+    assert {(r.quality, r.kept) for r in verdicts.select("quality", "kept").distinct().collect()} == {(0, False), (1, True)}
+
+
+def test_no_repetition_among_millions_of_words(spark):
+    # Hashes cut to the bits that so long a text leaves would agree by chance.
+    text = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3_999_999)), lambda i: F.concat(F.lit("w"), i)), " ")
+    docs = spark.range(1).select(F.col("id").alias("doc_id"), text.alias("text"), F.lit("en").alias("lang"), F.lit("a").alias("source"))
+    assert quality_verdicts(docs).select("n_words", "n_repeat_words").first() == (4_000_000, 0)
+
+
 def test_classifier_on_documents_it_has_no_labels_for(spark):
     docs = spark.createDataFrame(list(documents()), SCHEMA)
     scored = quality_scores(docs, docs.where("doc_id < 400")).join(docs.select("doc_id", F.col("quality").alias("true")), "doc_id")

@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -28,11 +29,19 @@ def test_numbers_of_every_length_come_back():
         assert unpack(control, data, len(numbers)).tolist() == numbers
 
 
-def test_words_like_the_tokenizer_library(tokenizers):
+def test_words_like_the_tokenizer_library(tokenizers, monkeypatch):
     spec = open(f"{tokenizers}/word_bpe_49k.json", encoding="utf-8").read()
-    own, library = WordTokenizer(spec), Tokenizer.from_str(spec)
-    for text in random_texts(3_000):
-        assert np.frombuffer(own.encode(text.encode()), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    library = Tokenizer.from_str(spec)
+    texts = random_texts(3_000) + [None, "", "a" * 100, "a" * 100]
+    for slots, most, at_once in ((1 << 21, 1 << 20, 1), (64, 500, 100), (1 << 21, 1 << 20, 4_000)):
+        monkeypatch.setattr(WordTokenizer, "SLOTS", slots)
+        monkeypatch.setattr(WordTokenizer, "MOST_WORDS", most)
+        own = WordTokenizer(spec)
+        for start in range(0, len(texts), at_once):
+            some = texts[start : start + at_once]
+            ids, bounds = own.encode(pa.array(some, pa.string()))
+            for text, a, b in zip(some, bounds[:-1], bounds[1:], strict=True):
+                assert ids[a:b].tolist() == library.encode(text or "", add_special_tokens=False).ids
 
 
 def test_token_files_of_odd_documents(spark, odd_docs, no_docs, tokenizers):

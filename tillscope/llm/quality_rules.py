@@ -21,8 +21,10 @@ from tillscope.llm.storage import stored, written
 
 #: Share of a group that shapes its estimate.
 CORE = 0.75
-#: Groups with fewer documents are judged with the rest of their language, or not at all.
+#: Sources with fewer documents are judged by their whole language, and languages with fewer not at all.
 LEAST_ROWS = 100
+#: Groups whose estimates go to every executor, some 20 MB at most; beyond them, rows and estimates are shuffled.
+MOST_GROUPS = 100_000
 #: Squared robust distance, scaled to a median of 1, beyond which a document goes.
 FARTHEST = 25.0
 #: A determinant must fall by this share for another turn.
@@ -44,7 +46,8 @@ def _repeated_words(words: Column) -> Column:
 
     Windows are sorted as numbers whose high bits are the window's hash and
     whose low bits are its place, so equal windows become neighbours and keep
-    their places.
+    their places.  Those with an equal neighbour are then compared by their
+    words, since the hashes of very long texts have few bits left.
     """
 
     def count(words: Column, bits: Column) -> Column:
@@ -56,7 +59,13 @@ def _repeated_words(words: Column) -> Column:
             same = lambda w, i: shift("shiftright", w) == shift("shiftright", F.get(sorted_windows, i))
             twice = F.filter(sorted_windows, lambda w, i: F.coalesce(same(w, i - 1), F.lit(False)) | F.coalesce(same(w, i + 1), F.lit(False)))
             mask = shift("shiftleft", F.lit(1).cast("bigint")) - 1
-            return F.sort_array(F.transform(twice, lambda w: w.bitwiseAND(mask)))
+            word = lambda w, k: F.get(words, (w.bitwiseAND(mask) + k).cast("int"))
+            written_out = F.transform(twice, lambda w: F.struct(F.concat_ws(" ", *(word(w, k) for k in range(3))).alias("window"), w.bitwiseAND(mask).alias("place")))
+            return _let(F.sort_array(written_out), really_twice)
+
+        def really_twice(windows: Column) -> Column:
+            same = lambda w, i: F.coalesce(w.window == F.get(windows, i).window, F.lit(False))
+            return F.sort_array(F.transform(F.filter(windows, lambda w, i: same(w, i - 1) | same(w, i + 1)), lambda w: w.place))
 
         def covered(at: Column) -> Column:
             new = F.transform(at, lambda p, i: F.least(F.coalesce(F.get(at, i + 1) - p, F.lit(3)), F.lit(3)).cast("bigint"))
@@ -104,6 +113,11 @@ def _distance(x: list[Column], centre: list[Column], cov: dict[tuple[int, int],
     return reduce(lambda a, b: a + b, (v * v for v in y)), determinant
 
 
+def _small(table: DataFrame, groups: int) -> DataFrame:
+    """A table with a row for each of so many groups, to be broadcast if they are few."""
+    return F.broadcast(table) if groups <= MOST_GROUPS else table
+
+
 def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     """``rows`` with ``distance``; null where the group has no estimate."""
     centre = [F.col(f"m{i}") for i in range(len(_DIMENSIONS))]
@@ -131,11 +145,12 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     middle = rows.groupBy("group").agg(*(F.percentile_approx(d, 0.5).alias(f"m{i}") for i, d in enumerate(_DIMENSIONS)))
     spread = [F.lit(LEAST_SPREAD[d] ** 2) for d in _DIMENSIONS]
     start = middle.select("*", *((spread[i] if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i, j in _PAIRS))
-    best, falling = start.withColumn("determinant", F.lit(float("inf"))), True
+    best, falling = written(start.withColumn("determinant", F.lit(float("inf")))), True
+    groups = best.count()
     while falling:
-        measured = _with_distance(rows, best)
+        measured = _with_distance(rows, _small(best, groups))
         cuts = measured.groupBy("group").agg(F.percentile_approx("distance", CORE).alias("cut"))
-        core = measured.join(cuts, "group").where("distance <= cut")
+        core = measured.join(_small(cuts, groups), "group").where("distance <= cut")
         new = _estimate(core)
         names = [c for c in new.columns if c != "group"]
         old = best.select("group", *(F.col(c).alias(f"old_{c}") for c in names))
@@ -153,8 +168,9 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     fewer than 50 words or with more than half of their words in repeated
     windows; they are not kept, and neither are outliers.  Null, empty and
     blank texts have no words and fail.  A null language or source counts as a
-    value of its own.  Documents in too small company are kept unless they
-    fail.  Repeated rows stay.
+    value of its own.  Documents of small sources are judged by their whole
+    language; those of languages with under ``LEAST_ROWS`` documents are kept
+    unless they fail.  Repeated rows stay.
     """
     counted = docs.select(
         "doc_id",
@@ -171,16 +187,23 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
         F.sqrt(F.col("n_symbols") / F.greatest("word_chars", F.lit(1))).alias("symbols"),
         F.sqrt(F.col("n_repeat_words") / F.greatest("n_words", F.lit(1))).alias("repeats"),
     )
-    sizes = rows.where("NOT base_failed").groupBy("lang", "source").agg(F.count("*").alias("n"))
-    own = F.when(F.col("n") >= LEAST_ROWS, F.to_json(F.struct("lang", "source"))).otherwise(F.to_json(F.struct("lang")))
-    rows = stored(rows.join(sizes, ["lang", "source"], "left").withColumn("group", own).drop("n"))
-
-    judged = rows.where("NOT base_failed")
+    sizes = written(rows.where("NOT base_failed").groupBy("lang", "source").agg(F.count("*").alias("n")))
+    of_source, of_language = F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang"))
+    large = F.coalesce(F.col("n") >= LEAST_ROWS, F.lit(False))
+    rows = rows.join(_small(sizes, sizes.count()), ["lang", "source"], "left").withColumn("group", F.when(large, of_source).otherwise(of_language))
+    rows = stored(rows.drop("n"))
+
+    # Languages with a small source also need an estimate over all their documents.
+    mixed = sizes.where(~large).select("lang").distinct().withColumn("mixed", F.lit(True))
+    judged = rows.where("NOT base_failed").join(_small(mixed, mixed.count()), "lang", "left")
+    groups = F.array_distinct(F.array_compact(F.array("group", F.when(F.col("mixed"), of_language))))
+    judged = stored(judged.select(F.explode(groups).alias("group"), *_DIMENSIONS))
     estimates = robust_estimates(judged)
-    scales = _with_distance(judged, estimates).groupBy("group").agg(
+    n_groups = estimates.count()
+    scales = _with_distance(judged, _small(estimates, n_groups)).groupBy("group").agg(
         F.percentile_approx("distance", 0.5).alias("middle"), F.count("*").alias("n")
     )
     far = (F.col("n") >= LEAST_ROWS) & (F.col("distance") > FARTHEST * F.greatest("middle", F.lit(1.0)))
-    out = _with_distance(rows, estimates).join(scales, "group", "left")
+    out = _with_distance(rows, _small(estimates, n_groups)).join(_small(scales, n_groups), "group", "left")
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     return out.select("doc_id", *names, (~F.col("base_failed") & ~F.coalesce(far, F.lit(False))).alias("kept"))

@@ -95,6 +95,20 @@ def word_hashes(texts: pa.Array, letters_only: bool = False) -> tuple[np.ndarray
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets, "left")
 
 
+def word_bytes(texts: pa.Array, which: np.ndarray) -> list[bytes]:
+    """The bytes of some words, given by their ascending places among those that ``word_hashes`` has hashed."""
+    data, offsets = _text_buffer(texts)
+    edge = np.ones(len(data) + 1, dtype=bool)
+    edge[1:-1] = False
+    edge[offsets] = True
+    word = np.append(~_SPACE[data], False)
+    begins = np.flatnonzero(word & (edge | ~np.roll(word, 1)))[which]
+    ends = np.flatnonzero(edge | ~word)
+    ends = ends[np.searchsorted(ends, begins, "right")]
+    whole = data.tobytes()
+    return [whole[a:b] for a, b in zip(begins.tolist(), ends.tolist())]
+
+
 def _block_end(data: np.ndarray, offsets: np.ndarray, at: int, space: np.ndarray) -> int:
     """The end of the next block: a text's end or white space, never inside a word."""
     end = at + BLOCK_BYTES

@@ -19,6 +19,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillscope.llm.shingles import word_bytes, word_hashes
 from tillscope.llm.storage import written
 from tillscope.llm.word_cache import WordCache
 
@@ -52,14 +54,26 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return out.view("<u4").ravel()
 
 
+#: Texts that are looked up together.
+TEXTS_AT_ONCE = 1_024
+
+
 class WordTokenizer:
-    """Token ids of words, by the parts that the tokenizer's own pattern splits them into.
+    """Token ids of texts, word by word.
+
+    Words are told apart by their hashes, and numpy looks up the ids of all
+    known words of many texts together.  New words are split by the tokenizer's
+    own pattern; parts of Latin script recur far more often than whole words,
+    and go straight to the tokenizer's merges.  Any other word, and any
+    tokenizer set up differently, takes the library's whole way.
 
-    Parts of Latin script recur far more often than whole words, and go
-    straight to the tokenizer's merges.  Any other word, and any tokenizer set
-    up differently, takes the library's whole way.
+    Memory is bounded: a word may displace another, long words are not kept,
+    and a full store starts afresh.  All that costs time only.
     """
 
+    #: Places for known words, and known words at which to start afresh.
+    SLOTS, MOST_WORDS = 1 << 22, 1 << 21
+
     #: Up to here, characters are single and composed, so normalising only lowers their case.
     LAST_LATIN = "\u024f"
 
@@ -74,13 +88,41 @@ class WordTokenizer:
         # Byte-level merges write printable bytes as themselves, the others as the characters from U+0100 on.
         printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
         others = [b for b in range(256) if b not in printable]
-        self._letters = {b: 0x100 + i for i, b in enumerate(others)}
-        self._parts: WordCache[str, bytes] = WordCache(lambda parts: list(map(self._merged, parts)))
-        self._words: WordCache[bytes, bytes] = WordCache(self._encoded)
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text as little-endian unsigned 32-bit numbers."""
-        return b"".join(self._words.values(text.split()))
+        self._letters = {chr(b): chr(0x100 + i) for i, b in enumerate(others)}
+        self._parts: WordCache[str, bytes] = WordCache(self._merged)
+        self._forget()
+
+    def _forget(self) -> None:
+        self._hashes = np.zeros(self.SLOTS, np.uint64)
+        self._entries = np.full(self.SLOTS, -1, np.int32)
+        self._ids, self._ends = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's ids start and end."""
+        hashes, bounds = word_hashes(texts)
+        if len(self._ends) > self.MOST_WORDS:
+            self._forget()
+        slots = (hashes % np.uint64(self.SLOTS)).astype(np.int64)
+        entries = np.where(self._hashes[slots] == hashes, self._entries[slots], -1)
+        new = np.flatnonzero(entries < 0)
+        if len(new):
+            fresh, first, same = np.unique(hashes[new], return_index=True, return_inverse=True)
+            # In the order of the texts, as ``word_bytes`` reads them.
+            order = np.argsort(first)
+            words = word_bytes(texts, new[first[order]])
+            ids = self._encoded(words)
+            entry = np.empty(len(fresh), np.int64)
+            entry[order] = len(self._ends) - 1 + np.arange(len(fresh))
+            self._ids = np.concatenate([self._ids, np.frombuffer(b"".join(ids), "<u4")])
+            self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum([len(own) // 4 for own in ids])])
+            entries[new] = entry[same]
+            kept = order[np.array([len(word) <= WordCache.LONGEST for word in words])]
+            slots = (fresh[kept] % np.uint64(self.SLOTS)).astype(np.int64)
+            self._hashes[slots], self._entries[slots] = fresh[kept], entry[kept]
+        starts = self._ends[entries]
+        ends = np.concatenate([[0], np.cumsum(self._ends[entries + 1] - starts)])
+        at = np.repeat(starts - ends[:-1], np.diff(ends)) + np.arange(ends[-1])
+        return self._ids[at], ends[bounds]
 
     @staticmethod
     def _own_pattern(spec: dict) -> regex.Pattern | None:
@@ -91,26 +133,36 @@ class WordTokenizer:
             return None
         return regex.compile(cut[0]["pattern"]["Regex"]) if cut[0]["behavior"] == "Removed" and cut[0]["invert"] else None
 
-    def _merged(self, part: str) -> bytes:
-        letters = part.encode().decode("latin-1").translate(self._letters)
-        return np.array([t.id for t in self._tokenizer.model.tokenize(letters)], "<u4").tobytes()
+    def _merged(self, parts: list[str]) -> list[bytes]:
+        # No part holds a line break, so all can be rewritten together.
+        letters = "\n".join(parts).encode().decode("latin-1")
+        for byte in set(letters) & self._letters.keys():
+            letters = letters.replace(byte, self._letters[byte])
+        letters = letters.split(self._letters["\n"])
+        tokens = list(map(self._tokenizer.model.tokenize, letters))
+        ids = np.array([t.id for own in tokens for t in own], "<u4").tobytes()
+        ends = [*accumulate(4 * len(own) for own in tokens)]
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _is_latin(self, text: str) -> bool:
+        return max(text) <= self.LAST_LATIN and text.isprintable() and not self._special.search(text)
 
     def _encoded(self, words: list[bytes]) -> list[bytes]:
-        parts: list[str] = []
-        ends: list[int] = []
-        whole: dict[int, bytes] = {}
-        for i, word in enumerate(map(bytes.decode, words)):
-            if self._pattern and max(word) <= self.LAST_LATIN and word.isprintable() and not self._special.search(word):
-                lower = word.lower()
-                parts += [lower] if lower.isalpha() else self._pattern.findall(lower)
-            else:
-                whole[i] = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-            ends.append(len(parts))
-        ids = self._parts.values(parts)
-        out = [ids[a] if b - a == 1 else b"".join(ids[a:b]) for a, b in zip([0, *ends], ends)]
-        for i, own in whole.items():
-            out[i] = own
-        return out
+        texts = b"\n".join(words).decode().split("\n")
+        together = " ".join(texts)
+        if self._pattern and self._is_latin(together):
+            return self._by_parts(together.lower().split(" "))
+        # Some words need the library's whole way.
+        latin = [bool(self._pattern) and self._is_latin(word) for word in texts]
+        by_parts = iter(self._by_parts([word.lower() for word, own in zip(texts, latin) if own]))
+        whole = lambda word: np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        return [next(by_parts) if own else whole(word) for word, own in zip(texts, latin)]
+
+    def _by_parts(self, words: list[str]) -> list[bytes]:
+        split = [[word] if word.isalpha() else self._pattern.findall(word) for word in words]
+        ids = self._parts.values([*chain.from_iterable(split)])
+        ends = [*accumulate(map(len, split))]
+        return [ids[a] if b - a == 1 else b"".join(ids[a:b]) for a, b in zip([0, *ends], ends)]
 
 
 @functools.lru_cache(maxsize=1)
@@ -120,16 +172,18 @@ def _words(tokenizer_json: str) -> WordTokenizer:
 
 
 def _tokens(tokenizer: str, end_id: int, wide: bool):
-    end = np.array([end_id], "<u4").tobytes()
+    width = np.dtype("<u4" if wide else "<u2")
+    end = np.array([end_id], width).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _words(tokenizer.value)
         for batch in batches:
-            out = []
-            for text in batch["text"].cast(pa.binary()):
-                ids = np.frombuffer(words.encode(text.as_py() or b"") + end, "<u4")
-                out.append((ids if wide else ids.astype("<u2")).tobytes())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(out, pa.binary())], ["doc_id", "ids"])
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                ids, bounds = words.encode(part["text"])
+                data, cuts = ids.astype(width).tobytes(), (bounds * width.itemsize).tolist()
+                out = [data[a:b] + end for a, b in zip(cuts, cuts[1:])]
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(out, pa.binary())], ["doc_id", "ids"])
 
     return run
 
@@ -139,7 +193,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     The tokenizer must drop white space and treat words between white space
     alone.  Null and empty texts hold only the end id; rows without a
-    ``doc_id`` come first; repeated rows are written as often as they come.
+    ``doc_id`` come first; repeated rows are written as often as they come, and
+    rows that share a ``doc_id`` in the order of their ids' bytes.
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -180,7 +235,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             arrays = [pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(controls, pa.binary()), pa.array(data, pa.binary())]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *arrays], ["doc_id", "before", "n_tokens", "control", "data"])
 
-    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
     packed = ordered.mapInArrow(write, "doc_id bigint, before bigint, n_tokens bigint, control binary, data binary")
     packed.withColumn("part", F.spark_partition_id()).write.option("compression", "zstd").parquet(f"{folder}/documents")
 
