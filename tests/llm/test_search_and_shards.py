@@ -1,6 +1,8 @@
 """Benchmark search, licences, URL verdicts and shards on made-up rows."""
 
 import itertools
+import random
+import re
 import textwrap
 
 import numpy as np
@@ -29,6 +31,41 @@ def test_items_with_one_id_are_all_searched(spark, odd_docs):
     assert found == [(4, 1, 16), (10, 1, 36)]
 
 
+def contained_by_force(docs, items, size=5, threshold=0.8):
+    words = lambda text: re.findall(r"[a-z0-9\u0080-\uffff]+", re.sub(r"([\u3040-\u30ff\u4e00-\u9fff\u0e00-\u0e7f])", r" \1 ", text.lower()))
+    shingles = lambda w, n: {tuple(w[i : i + n]) for i in range(len(w) - n + 1)}
+    for item, text in items:
+        n = min(size, len(words(text)))
+        wanted = shingles(words(text), n)
+        for doc, own in docs:
+            shared = len(wanted & shingles(words(own), n))
+            if shared >= threshold * len(wanted):
+                yield doc, item, shared
+
+
+def test_items_of_all_sizes_like_brute_force(spark):
+    rng = random.Random(6)
+    some = lambda n: [f"v{rng.randrange(3_000)}" for _ in range(n)]
+    items = [(i, some(rng.choice([2, 3, 4, 5, 8, 20, 60, 150, 700]))) for i in range(150)]
+    docs = []
+    for i in range(300):
+        own = some(rng.randint(0, 2_000))
+        for _, item in rng.sample(items, 3):
+            passage = list(item)
+            for _ in range(rng.randint(0, 1 + len(item) // 25)):
+                passage[rng.randrange(len(passage))] = "changed"
+            at = rng.randint(0, len(own))
+            own[at:at] = passage
+        docs.append((i, " ".join(own)))
+    items = [(i, " ".join(w)) for i, w in items]
+    # Made-up sentences, in a script without spaces too.
+    items += [(500, "secret answer forty two"), (501, "\u4eca\u5929\u5929\u6c14\u5f88\u597d\u6211\u4eec\u53bb\u516c\u56ed")]
+    docs += [(500, "They say the SECRET answer: forty-two, is known."), (501, "\u4ed6\u8bf4\u4eca\u5929\u5929\u6c14\u5f88\u597d\u6211\u4eec\u53bb\u516c\u56ed\u6563\u6b65\u5427")]
+    found = benchmark_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string"))
+    got = sorted((r.doc_id, r.item_id, r.n_shared) for r in found.collect())
+    assert got == sorted(contained_by_force(docs, items)) and {(500, 500, 1), (501, 501, 7)} <= set(got)
+
+
 def test_licences_stated_and_inherited(spark):
     files = [
         ("r/LICENSE", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software\nand more"),

@@ -1,48 +1,103 @@
 """Benchmark items that stand inside documents.
 
 An item is short and a document may be long, so the question is not how
-similar the two are but how much of the item the document contains.  The
-MinHash values of an item (the smallest of its hashed shingles) are a random
-sample of its shingles: each of them is in the document with a probability
-equal to the containment, whatever the document's length.  Items are treated
-by size: those with few shingles are sampled whole, larger ones with as many
-values as keep the chance of missing one below ``MISSED``.  A document that
-holds a sampled shingle is then compared with the item's full shingle set.
+similar the two are but how much of the item the document contains.  Their
+MinHash sketches keep all shingles whose hash lies below a bound.  Whatever the
+sizes, such sketches share as large a part of the item's sketch as the document
+contains of the item.
+
+The bound follows the item's size.  Items are partitioned by the number of
+their shingles, each partition with twice the size of the one before.  Small
+items keep all their shingles, larger ones a half, a quarter and so on, so that
+every sketch has about as many.  Each document is sketched once for each
+partition and looked up there.  What the sketches find is then compared on the
+full shingle sets.
 """
 
 from __future__ import annotations
 
-import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.shingles import shingle_hashes, word_hashes
+from tillscope.llm.storage import written
 
-#: Chance that the sample of an item at the threshold has no shingle in the document.
-MISSED = 1e-9
+#: Shingles that an item keeps in its sketch at least, on average.  With 80% of
+#: an item in a document, the chance that they share none is below 1e-11.
+SKETCH = 32
 #: Shingles of benchmark items sent to the executors at a time.
 BLOCK_SHINGLES = 4_000_000
 
+#: Characters of scripts that put no spaces between words; each counts as a word.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 _SCHEMA = "doc_id bigint, item_id bigint, n_shared bigint, n_item_shingles bigint, containment double"
 
 
-def _blocks(benchmark: DataFrame, words: int) -> Iterator[list[tuple[int, np.ndarray]]]:
-    """The id and shingle set of each item, in blocks of bounded size."""
-    block: list[tuple[int, np.ndarray]] = []
+def _text(df: DataFrame, key: str) -> DataFrame:
+    spaced: Column = F.regexp_replace(F.col("text").cast("string"), _UNSPACED, " $0 ")
+    return df.select(F.col(key).cast("bigint").alias(key), spaced.alias("text")).where(F.col(key).isNotNull())
+
+
+class _Partition:
+    """The sketches of items of similar size, by shingle."""
+
+    def __init__(self, halvings: int, items: list[tuple[int, np.ndarray]]):
+        self.bound = np.uint64((1 << (64 - halvings)) - 1)
+        self.items = items
+        sketches = [shingles[shingles <= self.bound] for _, shingles in items]
+        shingles, owners = np.concatenate(sketches), np.repeat(np.arange(len(items)), [len(s) for s in sketches])
+        order = np.argsort(shingles, kind="stable")
+        self.shingles, self.owners = shingles[order], owners[order]
+        # A whole sketch tells how much is shared; a part of it only that something is.
+        self.sizes = np.array([len(shingles) for _, shingles in items])
+        self.whole = not halvings
+        # A first look by the hash's leading bits spares most shingles the search.
+        self.marked = np.zeros(1 << 20, dtype=bool)
+        self.marked[(self.shingles >> np.uint64(44)).astype(np.int64)] = True
+
+    def candidates(self, shingles: np.ndarray, bounds: np.ndarray, threshold: float) -> Iterator[tuple[int, int]]:
+        """Documents and items of the partition whose sketches share enough."""
+        places = np.flatnonzero((shingles <= self.bound) & self.marked[(shingles >> np.uint64(44)).astype(np.int64)])
+        first = np.searchsorted(self.shingles, shingles[places], "left")
+        times = np.searchsorted(self.shingles, shingles[places], "right") - first
+        docs = np.repeat(np.searchsorted(bounds, places, "right") - 1, times)
+        at = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
+        shared = np.unique(docs * len(self.shingles) + at)
+        pairs, n = np.unique(shared // max(len(self.shingles), 1) * len(self.items) + self.owners[shared % max(len(self.shingles), 1)], return_counts=True)
+        doc, item = np.divmod(pairs, len(self.items))
+        enough = n >= threshold * self.sizes[item] - 1e-9 if self.whole else n > 0
+        return zip(doc[enough].tolist(), item[enough].tolist())
+
+
+def _blocks(benchmark: DataFrame, words: int) -> Iterator[dict[int, list[_Partition]]]:
+    """Partitions of items for each shingle length, in blocks of bounded size."""
+    block: defaultdict[tuple[int, int], list[tuple[int, np.ndarray]]] = defaultdict(list)
     size = 0
+
+    def partitions() -> dict[int, list[_Partition]]:
+        out: defaultdict[int, list[_Partition]] = defaultdict(list)
+        for (length, halvings), items in sorted(block.items()):
+            out[length].append(_Partition(halvings, items))
+        return dict(out)
+
     for row in benchmark.toLocalIterator():
-        shingles, _ = shingle_hashes(*word_hashes(pa.array([row.text], pa.string()), letters_only=True), words)
-        if len(shingles):
-            block.append((row.item_id, np.unique(shingles)))
-            size += len(block[-1][1])
+        hashes, bounds = word_hashes(pa.array([row.text], pa.string()), letters_only=True)
+        if len(hashes):
+            length = min(words, len(hashes))
+            shingles = np.unique(shingle_hashes(hashes, bounds, length)[0])
+            block[length, max(0, (len(shingles) // SKETCH).bit_length() - 1)].append((row.item_id, shingles))
+            size += len(shingles)
         if size >= BLOCK_SHINGLES:
-            yield block
-            block, size = [], 0
-    yield block
+            yield partitions()
+            block.clear()
+            size = 0
+    if block:
+        yield partitions()
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -50,51 +105,36 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, thres
 
     ``containment`` is the share of the item's distinct ``words``-word shingles
     that ``docs(doc_id, text)`` has anywhere in the whole text.  Case (of A to
-    Z) and ASCII punctuation do not matter.  An item with fewer words is one
-    shingle and matches only a text of exactly these words.  Items and
-    documents without words, and rows without an id, give nothing; repeated
-    documents give a row each, and so do benchmark rows with one ``item_id``.
-    Benchmarks of any size work: the documents are read once for each block of
-    items.
+    Z) and ASCII punctuation do not matter; characters of scripts without
+    spaces count as words.  An item with fewer words is one shingle, found
+    wherever these words follow each other.  Items and documents without words,
+    and rows without an id, give nothing; repeated documents give a row each,
+    and so do benchmark rows with one ``item_id``.  Benchmarks of any size work:
+    the documents are read once for each block of items.
     """
-    items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), F.col("text").cast("string").alias("text"))
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id IS NOT NULL")
-    values = math.ceil(math.log(MISSED) / math.log(1 - threshold)) if threshold < 1 else 1
-    out = None
-    for block in _blocks(items.where("item_id IS NOT NULL"), words):
-        found = texts.mapInArrow(_search(block, words, threshold, values, texts.sparkSession), _SCHEMA)
-        out = found if out is None else out.unionByName(found)
+    texts = _text(docs, "doc_id")
+    out = docs.sparkSession.createDataFrame([], _SCHEMA)
+    for block in _blocks(_text(benchmark, "item_id"), words):
+        out = out.unionByName(written(texts.mapInArrow(_search(block, threshold), _SCHEMA)))
     return out
 
 
-def _search(items: list[tuple[int, np.ndarray]], words: int, threshold: float, values: int, spark):
-    sampled = [np.sort(shingles)[:values] for _, shingles in items]
-    probes = np.concatenate([*sampled, np.zeros(0, np.uint64)])
-    owners = np.repeat(np.arange(len(items)), [len(s) for s in sampled])
-    order = np.argsort(probes, kind="stable")
-    shared = spark.sparkContext.broadcast((items, probes[order], owners[order]))
-
+def _search(block: dict[int, list[_Partition]], threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, probes, owners = shared.value
-        # A first look by the hash's leading bits spares most shingles the search.
-        marked = np.zeros(1 << 20, dtype=bool)
-        marked[(probes >> np.uint64(44)).astype(np.int64)] = True
         for batch in batches:
-            shingles, bounds = shingle_hashes(*word_hashes(batch["text"], letters_only=True), words)
-            places = np.flatnonzero(marked[(shingles >> np.uint64(44)).astype(np.int64)])
-            first = np.searchsorted(probes, shingles[places], "left")
-            last = np.searchsorted(probes, shingles[places], "right")
-            places, first, last = (x[last > first] for x in (places, first, last))
-            docs = np.searchsorted(bounds, places, "right") - 1
+            hashes, starts = word_hashes(batch["text"], letters_only=True)
             rows = []
-            for doc in np.unique(docs):
-                own = docs == doc
-                held = np.unique(shingles[bounds[doc] : bounds[doc + 1]])
-                for item in np.unique(np.concatenate([owners[a:b] for a, b in set(zip(first[own], last[own]))])):
-                    item_id, wanted = items[item]
-                    n = int(np.isin(wanted, held, assume_unique=True).sum())
-                    if n >= threshold * len(wanted) - 1e-9:
-                        rows.append((batch["doc_id"][int(doc)].as_py(), item_id, n, len(wanted), n / len(wanted)))
+            for length, partitions in block.items():
+                shingles, bounds = shingle_hashes(hashes, starts, length)
+                held: dict[int, np.ndarray] = {}
+                for partition in partitions:
+                    for doc, item in partition.candidates(shingles, bounds, threshold):
+                        if doc not in held:
+                            held = {doc: np.unique(shingles[bounds[doc] : bounds[doc + 1]])}
+                        item_id, wanted = partition.items[item]
+                        n = int(np.isin(wanted, held[doc], assume_unique=True).sum())
+                        if n >= threshold * len(wanted) - 1e-9:
+                            rows.append((batch["doc_id"][doc].as_py(), item_id, n, len(wanted), n / len(wanted)))
             columns = list(zip(*rows)) or [[]] * 5
             types = [pa.int64()] * 4 + [pa.float64()]
             names = ["doc_id", "item_id", "n_shared", "n_item_shingles", "containment"]
