@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import words
+from tillscope.llm import url_filter
 from tillscope.llm.benchmark_leaks import benchmark_leaks
 from tillscope.llm.curve_shards import curve_shards, hilbert_index
 from tillscope.llm.license_scan import TEXTS, file_licences
@@ -168,6 +169,16 @@ def test_block_list_is_exact_for_every_host(spark):
     assert hosts.where(listed.has(F.col("host")) != F.col("listed")).count() == 0
 
 
+def test_hosts_split_over_several_filters(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "MOST_KEYS", 150)
+    # Repeated pages, and extra columns with the names of results.
+    pages = spark.range(2_000).selectExpr("id AS page_id", "concat('http://h', id % 1000, '.org/x') AS url", "'other' AS host", "1 AS verdict")
+    blocked = spark.range(0, 3_000, 3).selectExpr("concat('h', id, '.org') AS host")
+    got = judge_urls(pages, [Rule("allow", "h3.org", "/")], blocked).collect()
+    assert sorted(r.page_id for r in got) == list(range(2_000))
+    assert all((r.verdict == "block") == (r.page_id % 1_000 % 3 == 0 and r.page_id % 1_000 != 3) for r in got)
+
+
 def test_curve_visits_neighbours():
     for n, bits in ((2, 4), (3, 3), (4, 2)):
         points = np.array(list(itertools.product(range(1 << bits), repeat=n)))

@@ -8,6 +8,7 @@ the folder that the environment variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,19 +34,8 @@ URL_RULES = [
     Rule("block", "net", "/es/"),
     Rule("block", "net", "/fr/"),
 ]
-#: The block list: domains by category, blocked with their subdomains.
-BLOCKED_DOMAINS = {
-    "adult": ["adult-x.example.com", "adult-x.example.net", "adult-x.example.org"],
-    "gambling": [
-        "casino-win.example.com", "casino-win.example.net", "casino-win.example.org",
-        "free-bets.example.com", "free-bets.example.net", "free-bets.example.org",
-    ],
-    "pharmacy": ["cheap-pills.example.com", "cheap-pills.example.net", "cheap-pills.example.org"],
-    "tracking": ["ads-track.example.com", "ads-track.example.net", "ads-track.example.org"],
-    "spam": ["spam-farm.example.com", "spam-farm.example.net", "spam-farm.example.org"],
-}
-#: Hosts with one of these words in their name are blocked too, listed or not.
-BLOCKED_WORDS = ["spam", "casino", "porn", "torrent"]
+#: A block list: a category and a domain in each line.
+BLOCKED_DOMAINS = Path(__file__).with_name("blocked_domains.txt")
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -109,13 +99,11 @@ def document_piece_counts(spark: SparkSession, folder: str) -> DataFrame:
     return piece_counts(_table(spark, folder, "documents"), *read_pieces(_tokenizer("piece_bpe_32k.model")))
 
 
-def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """All page URLs, judged by rules and by a block list of domains and telling names."""
+def page_url_verdicts(spark: SparkSession, folder: str, block_list: Path = BLOCKED_DOMAINS) -> DataFrame:
+    """All page URLs, judged by rules and by a file that lists blocked domains."""
     pages = _table(spark, folder, "pages")
-    hosts = pages.select(host_of(F.col("url")).alias("host")).distinct()
-    domains = spark.createDataFrame([(d,) for listed in BLOCKED_DOMAINS.values() for d in listed], "host string")
-    named = hosts.where(F.col("host").rlike("|".join(BLOCKED_WORDS)))
-    return judge_urls(pages, URL_RULES, hosts_under(hosts, domains).union(named))
+    listed = [(line.split()[-1],) for line in block_list.read_text(encoding="utf-8").splitlines() if line.strip()]
+    return judge_urls(pages, URL_RULES, hosts_under(pages.select(host_of(F.col("url")).alias("host")), spark.createDataFrame(listed, "host string")))
 
 
 def ranked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,8 +19,10 @@ from tillscope.llm.storage import written
 
 #: Bits for each key of a level, and positions that each key sets.
 BITS_PER_KEY, POSITIONS = 10, 4
-#: Largest level that is sent to every executor, in 64-bit words (64 MB).
-MOST_WORDS = 8_000_000
+#: Keys of the largest level that is sent to every executor (60 MB).  Hosts beyond are split over several filters.
+MOST_KEYS = 50_000_000
+#: Hosts of which a level lets one through by mistake, at least.
+TRUE_ANSWERS = 50
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -53,8 +55,6 @@ class _Level:
     def __init__(self, keys: DataFrame, seed: int):
         n = keys.count()
         self._size = n * BITS_PER_KEY // 64 + 1
-        if self._size > MOST_WORDS:
-            raise ValueError(f"{n} keys are too many for a filter that every executor holds; use a semi join")
         self._seed = seed
         places = keys.select(F.explode(F.array(*self._places(F.col("host")))).alias("at"))
         words = places.select(F.floor(F.col("at") / 64).cast("int").alias("word"), F.expr("shiftleft(1L, cast(at % 64 as int))").alias("bits"))
@@ -113,7 +113,19 @@ def judge_urls(pages: DataFrame, rules: list[Rule], blocked: DataFrame) -> DataF
     stay; other columns are ignored.
     """
     urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    listed = HostFilter(blocked, urls)
+    hosts = written(urls.select("host").distinct())
+    listed = written(blocked.select("host").distinct().join(hosts, "host", "left_semi"))
+    parts = max(listed.count(), hosts.count() // TRUE_ANSWERS) // MOST_KEYS + 1
+    out = None
+    for part in range(parts):
+        # Each part of the hosts has a filter of its own, so no filter outgrows the executors.
+        own = lambda df: df.where(F.pmod(F.xxhash64("host", F.lit("part")), F.lit(parts)) == part) if parts > 1 else df
+        judged = _judged(own(urls), rules, HostFilter(own(listed), own(hosts)))
+        out = judged if out is None else out.unionByName(judged)
+    return out
+
+
+def _judged(urls: DataFrame, rules: list[Rule], listed: HostFilter) -> DataFrame:
     rule, verdict = F.lit(None).cast("string"), F.when(listed.has(F.col("host")), "block").otherwise("allow")
     for r in sorted(rules, key=lambda r: (len(r.text), r.text)):
         fits = ((F.col("host") == r.host) | F.col("host").endswith("." + r.host)) & F.col("path").startswith(r.path)
