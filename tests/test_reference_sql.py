@@ -63,6 +63,9 @@ CASES = {
     "late_purchases": (jobs.late_purchases_job, sql.LATE_PURCHASES_SQL),
     "orphan_counts_by_date": (jobs.orphan_counts_by_date_job, sql.ORPHAN_COUNTS_BY_DATE_SQL),
     "inactive_rate_by_state": (jobs.inactive_rate_by_state_job, sql.INACTIVE_RATE_BY_STATE_SQL),
+    "cohort_retention": (jobs.cohort_retention_job, sql.COHORT_RETENTION_SQL),
+    "product_line_pairs": (jobs.product_line_pairs_job, sql.PRODUCT_LINE_PAIRS_SQL),
+    "orphan_id_matches": (jobs.orphan_id_matches_job, sql.ORPHAN_ID_MATCHES_SQL),
     "customer_report": (jobs.customer_report_job, sql.CUSTOMER_REPORT_COUNTS_SQL),
 }
 

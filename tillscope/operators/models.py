@@ -11,7 +11,7 @@ cluster centres - a few numbers each - come back to the driver.
 """
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.amounts import exact_sum
 from tillscope.functions.dates import day_first_date
 from tillscope.operators.joins import shopper_ids
+from tillscope.operators.ordering import number_within_customer
 
 SEGMENTS = 4
 SEGMENT_SEED = 7
@@ -215,9 +216,14 @@ def loyalty_feature_pipeline() -> Pipeline:
     return Pipeline(stages=[hashed, numeric, scale, features])
 
 
-def loyalty_model() -> LogisticRegression:
-    """The classifier trained on labelled shoppers' feature vectors."""
-    return LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001)
+def loyalty_model(labelled: DataFrame) -> LogisticRegressionModel:
+    """The classifier fitted to labelled shoppers' feature vectors until it settles."""
+    turns = 100
+    while True:
+        model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=turns, regParam=0.001).fit(labelled)
+        if model.summary.totalIterations < turns:
+            return model
+        turns *= 2
 
 
 def _scored(model, rows: DataFrame) -> DataFrame:
@@ -240,16 +246,39 @@ def predict_loyalty(raw_shoppers: DataFrame, purchases: DataFrame, folds: int =
     rows = features.join(labels, "person_id", "left").withColumn(
         "_fold", F.pmod(F.xxhash64("person_id"), F.lit(folds)).cast("int")
     )
-    vectors = loyalty_feature_pipeline().fit(rows).transform(rows)
-    data = _reliable(vectors.select("person_id", "label", "_fold", "features"))
+    # Stored once, then read by every fit.
+    rows = _reliable(rows)
+    data = loyalty_feature_pipeline().fit(rows).transform(rows).select("person_id", "label", "_fold", "features")
     labelled = data.where(F.col("label").isNotNull())
     parts = []
     for fold in range(folds):
-        model = loyalty_model().fit(labelled.where(F.col("_fold") != fold))
+        model = loyalty_model(labelled.where(F.col("_fold") != fold))
         parts.append(_scored(model, labelled.where(F.col("_fold") == fold)))
-    everyone = loyalty_model().fit(labelled)
+    everyone = loyalty_model(labelled)
     parts.append(_scored(everyone, data.where(F.col("label").isNull())))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def loyalty_calibration(raw_shoppers: DataFrame, scored: DataFrame, groups: int = 10) -> DataFrame:
+    """Predicted against observed loyalty over equal groups of rising probability.
+
+    ``scored`` is the result of :func:`predict_loyalty`.  Labelled ids are
+    ordered by probability, then id, and cut into ``groups`` whose sizes differ
+    by one at most, larger ones first.  The order is spread over all tasks.
+    """
+    labels = loyalty_labels(raw_shoppers).where(F.col("label").isNotNull())
+    rows = scored.join(labels, "person_id").withColumn("customer_id", F.lit("all"))
+    ordered = number_within_customer(rows, order=("loyal_probability", "person_id")).select("seq", "loyal_probability", "label")
+    size, larger = divmod(ordered.count(), groups)
+    in_larger = F.col("seq") <= larger * (size + 1)
+    decile = F.when(in_larger, F.ceil(F.col("seq") / (size + 1)))
+    if size:
+        decile = decile.otherwise(larger + F.ceil((F.col("seq") - larger * (size + 1)) / size))
+    return ordered.groupBy(decile.cast("int").alias("decile")).agg(
+        F.count("*").alias("n_customers"),
+        F.avg("loyal_probability").alias("mean_predicted"),
+        F.avg("label").alias("observed_rate"),
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.amounts import exact_sum
-from tillscope.functions.dates import day_first_date, weekday_name
+from tillscope.functions.dates import day_first_date, weekday_name, year_month
 from tillscope.operators.customers import complete_age_band
 from tillscope.operators.joins import shopper_ids
 from tillscope.operators.spend import LOYALTY_THRESHOLD, WEEKDAYS
@@ -161,3 +161,25 @@ def weekday_spend_pivot(shoppers: DataFrame, purchases: DataFrame, parse=day_fir
     ]
     per_id = dated.groupBy("customer_id").agg(*sums)
     return _known(per_id, shoppers)
+
+
+def cohort_retention(shoppers: DataFrame, purchases: DataFrame, parse=day_first_date) -> DataFrame:
+    """How many shoppers of each first-purchase month buy again in each later month.
+
+    Only dated purchases of known shoppers count.  ``months_since`` is the
+    number of calendar months since the first; ``retention`` is the share of
+    the cohort that buys then.  Purchases are reduced to distinct customers and
+    months first, so a customer has no more rows than the calendar has months.
+    """
+    months = purchases.select("customer_id", F.trunc(parse("date"), "month").alias("month")).dropna().distinct()
+    ids = shoppers.select(F.col("person_id").alias("customer_id"))
+    own = Window.partitionBy("customer_id")
+    bought = months.join(ids, "customer_id", "left_semi").withColumn("first", F.min("month").over(own))
+    since = 12 * (F.year("month") - F.year("first")) + F.month("month") - F.month("first")
+    counts = bought.groupBy(year_month("first").alias("cohort_month"), since.cast("int").alias("months_since")).agg(
+        F.count("*").alias("n_customers")
+    )
+    # Everyone buys in the month of the first purchase.
+    everyone = F.max(F.when(F.col("months_since") == 0, F.col("n_customers"))).over(Window.partitionBy("cohort_month"))
+    sized = counts.withColumn("cohort_size", everyone)
+    return sized.withColumn("retention", F.col("n_customers") / F.col("cohort_size"))

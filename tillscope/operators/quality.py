@@ -18,6 +18,7 @@ from tillscope.functions.dates import (
     day_first_date,
     sale_timestamp,
 )
+from tillscope.functions.text import plain_text
 from tillscope.operators.joins import purchase_ids
 from tillscope.schemas import RAW_PURCHASE_COLUMNS, SHOPPER_COLUMNS
 
@@ -176,3 +177,28 @@ def feed_shopper_changes(loaded: DataFrame, shoppers: DataFrame) -> DataFrame:
     marked = differing.join(ids, differing["person_id"] == ids["_known_id"], "left")
     status = F.when(F.col("_known_id").isNull(), "new").otherwise("changed")
     return marked.select(*SHOPPER_COLUMNS, status.alias("status"))
+
+
+def orphan_id_matches(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Orphan customer ids with the shopper they belong to if only case or outer spaces differ.
+
+    One row per id as written, with its purchase rows and their spend.
+    ``n_matches`` counts the different person ids alike to it; ``person_id``
+    names the shopper when there is exactly one.
+    """
+    written_ids = purchases.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count("*").alias("n_rows"), exact_sum("total").alias("total_spend")
+    )
+    people = shoppers.select("person_id").dropna().distinct()
+    orphans = written_ids.join(people, F.col("customer_id") == F.col("person_id"), "left_anti")
+    alike = people.groupBy(plain_text("person_id").alias("_plain")).agg(
+        F.count("*").alias("_n"), F.min("person_id").alias("_person")
+    )
+    matched = orphans.join(alike, plain_text("customer_id") == F.col("_plain"), "left")
+    return matched.select(
+        "customer_id",
+        "n_rows",
+        "total_spend",
+        F.coalesce("_n", F.lit(0)).cast("bigint").alias("n_matches"),
+        F.when(F.col("_n") == 1, F.col("_person")).alias("person_id"),
+    )

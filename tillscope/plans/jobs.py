@@ -7,10 +7,11 @@ described in :mod:`tillscope.sources.tables`.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators import customers, joins, profiles, quality, spend
+from tillscope.operators import baskets, customers, joins, ledger, profiles, quality, spend
 from tillscope.operators.conform import conform_purchases, conform_shoppers
+from tillscope.sources import feeds
 from tillscope.sources.shared import delivered, shared_folder
-from tillscope.sources.tables import read_purchases, read_shoppers
+from tillscope.sources.tables import read_purchases, read_resent_lines, read_shoppers
 
 
 def _shoppers(spark: SparkSession, folder: str) -> DataFrame:
@@ -432,3 +433,54 @@ def predict_loyalty_job(spark: SparkSession, folder: str) -> DataFrame:
     from tillscope.operators.models import predict_loyalty
 
     return predict_loyalty(read_shoppers(spark, folder), _purchases(spark, folder))
+
+
+def loyalty_calibration_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted against observed loyalty rate per tenth of the labelled shoppers."""
+    from tillscope.operators.models import loyalty_calibration
+
+    return loyalty_calibration(read_shoppers(spark, folder), predict_loyalty_job(spark, folder))
+
+
+# Bringing the tables up to date ---------------------------------------------------
+
+
+def purchase_ledger_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One current row per invoice, corrections applied, written as a table; rejected lines go to a quarantine."""
+    feed, resent = _feed_lines(spark, folder), read_resent_lines(spark, folder)
+    delivered(feeds.quarantine_invoices(feed.unionByName(resent)), shared_folder(spark))
+    current = ledger.purchase_ledger(read_purchases(spark, folder), feeds.load_invoices(feed), feeds.load_invoices(resent))
+    return delivered(current, shared_folder(spark))
+
+
+def shopper_master_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One current record per person id, written as a table; rejected lines go to a quarantine."""
+    feed = _feed_lines(spark, folder)
+    delivered(feeds.quarantine_shoppers(feed), shared_folder(spark))
+    rows = feeds.load_shoppers_csv(feed, keep=("file_name", "line_no"))
+    return delivered(ledger.shopper_master(_shoppers(spark, folder), rows), shared_folder(spark))
+
+
+def feed_purchase_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered invoices that are new or differ from the purchase table."""
+    lines = _feed_lines(spark, folder).unionByName(read_resent_lines(spark, folder))
+    known = conform_purchases(read_purchases(spark, folder), keep=("invoice_id",))
+    return ledger.feed_purchase_changes(feeds.load_invoices(lines), known)
+
+
+# Customers over time and baskets ---------------------------------------------------
+
+
+def cohort_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many shoppers of each first-purchase month come back in each later month."""
+    return profiles.cohort_retention(_shoppers(spark, folder), _purchases(spark, folder))
+
+
+def product_line_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Product lines that the same customers buy, and how much more often than by chance."""
+    return baskets.product_line_pairs(read_purchases(spark, folder))
+
+
+def orphan_id_matches_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Orphan customer ids traced to the shopper they were miswritten for."""
+    return quality.orphan_id_matches(_purchases(spark, folder), _shoppers(spark, folder))

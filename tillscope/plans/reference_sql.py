@@ -441,3 +441,36 @@ g AS (SELECT customer_id, d, d - lag(d) OVER (PARTITION BY customer_id ORDER BY
 SELECT customer_id, count(*) AS n_dates, (max(d) - min(d)) / (count(*) - 1) AS mean_gap_days,
        CAST(max(gap) AS INTEGER) AS max_gap_days
 FROM g GROUP BY customer_id HAVING count(*) >= 2"""
+
+# --- customers over time and baskets ------------------------------------------
+
+COHORT_RETENTION_SQL = f"""
+WITH {_C}, {_P},
+m AS (SELECT DISTINCT customer_id, date_trunc('month', {_day_first('date')})::DATE AS month FROM p
+      WHERE {_day_first('date')} IS NOT NULL AND customer_id IN (SELECT person_id FROM c)),
+f AS (SELECT customer_id, min(month) AS first FROM m GROUP BY customer_id),
+s AS (SELECT first, count(*) AS cohort_size FROM f GROUP BY first)
+SELECT strftime(first, '%Y-%m') AS cohort_month, date_diff('month', first, month)::INTEGER AS months_since,
+       count(*) AS n_customers, cohort_size, count(*) / cohort_size AS retention
+FROM m JOIN f USING (customer_id) JOIN s USING (first) GROUP BY first, month, cohort_size"""
+
+_PLAIN = "translate(trim({}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+PRODUCT_LINE_PAIRS_SQL = f"""
+WITH b AS (SELECT DISTINCT customer_id, {_PLAIN.format('product_line')} AS line FROM purchases
+           WHERE customer_id IS NOT NULL AND product_line IS NOT NULL),
+n AS (SELECT line, count(*) AS n FROM b GROUP BY line),
+pairs AS (SELECT x.line AS line_a, y.line AS line_b, count(*) AS n_both
+          FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.line < y.line GROUP BY x.line, y.line)
+SELECT line_a, line_b, a.n AS n_a, z.n AS n_b, n_both,
+       n_both::DOUBLE * (SELECT count(DISTINCT customer_id) FROM b) / (a.n::DOUBLE * z.n) AS lift
+FROM pairs JOIN n a ON a.line = line_a JOIN n z ON z.line = line_b"""
+
+ORPHAN_ID_MATCHES_SQL = f"""
+WITH {_C}, {_P},
+o AS (SELECT customer_id, count(*) AS n_rows, {_sum('total')} AS total_spend FROM p
+      WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT person_id FROM c) GROUP BY customer_id),
+k AS (SELECT DISTINCT person_id, {_PLAIN.format('person_id')} AS plain FROM c)
+SELECT customer_id, n_rows, total_spend, count(person_id) AS n_matches,
+       CASE WHEN count(person_id) = 1 THEN min(person_id) END AS person_id
+FROM o LEFT JOIN k ON plain = {_PLAIN.format('customer_id')} GROUP BY customer_id, n_rows, total_spend"""

@@ -34,12 +34,15 @@ PURCHASE_PREFIX = "purchases_"
 MISSING_COLUMN = "missing_column"
 BLANK = "blank"
 FIELD_COUNT = "field_count"
+NO_INVOICE = "no_invoice_id"
+
+INVOICE_CSV_NAME = "Invoice ID"
 
 
 def clean_line(line) -> Column:
     """The line without a leading byte-order mark or a trailing carriage return."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(F.regexp_replace(c, "^" + BOM, ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(c, "^" + BOM, ""), r"\r\z", "")
 
 
 def raw_fields(text: Column) -> Column:
@@ -122,10 +125,13 @@ def quarantine_feed_lines(feed_lines: DataFrame) -> DataFrame:
     return both.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
 
 
-def load_shoppers_csv(feed_lines: DataFrame) -> DataFrame:
-    """Accepted shopper lines as the conformed seven-column shopper table."""
+def load_shoppers_csv(feed_lines: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Accepted shopper lines as the conformed seven-column shopper table.
+
+    ``keep`` names columns to carry along in front: ``file_name`` and ``line_no``.
+    """
     bound = _bind(feed_lines, SHOPPER_PREFIX, list(SHOPPER_CSV_NAMES)).where(F.col("reason").isNull())
-    cols = []
+    cols = [F.col(c) for c in keep]
     for header, column in SHOPPER_CSV_NAMES.items():
         t = SHOPPER_TYPES[column]
         cols.append(fill_default(text_as(t, field_by_name(header)), t).alias(column))
@@ -141,6 +147,35 @@ def load_purchases_csv(feed_lines: DataFrame) -> DataFrame:
     return typed.select(conformed_purchase_columns())
 
 
+def _invoices(lines: DataFrame) -> DataFrame:
+    """Purchase lines with their ``invoice_id``, which must be a whole number, and reason."""
+    bound = _bind(lines, PURCHASE_PREFIX, [INVOICE_CSV_NAME, *PURCHASE_CSV_NAMES])
+    text = field_by_name(INVOICE_CSV_NAME)
+    invoice = F.when(text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
+    bound = bound.withColumn("invoice_id", invoice)
+    reason = F.coalesce("reason", F.when(F.col("invoice_id").isNull(), F.lit(NO_INVOICE)))
+    return bound.withColumn("reason", reason)
+
+
+def load_invoices(lines: DataFrame) -> DataFrame:
+    """Accepted purchase lines with ``file_name``, ``line_no``, ``invoice_id`` and the conformed columns."""
+    accepted = _invoices(lines).where(F.col("reason").isNull())
+    keys = ["file_name", "line_no", "invoice_id"]
+    typed = [text_as(PURCHASE_TYPES[c], field_by_name(h)).alias(c) for h, c in PURCHASE_CSV_NAMES.items()]
+    return accepted.select(*keys, *typed).select(*keys, *conformed_purchase_columns())
+
+
+def quarantine_invoices(lines: DataFrame) -> DataFrame:
+    """The purchase lines that :func:`load_invoices` rejects, with the reason."""
+    return _invoices(lines).where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
+
+
+def quarantine_shoppers(lines: DataFrame) -> DataFrame:
+    """The shopper lines that :func:`load_shoppers_csv` rejects, with the reason."""
+    bound = _bind(lines, SHOPPER_PREFIX, list(SHOPPER_CSV_NAMES))
+    return bound.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
+
+
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 # Types tried for a column, narrowest first: the test a value must pass and

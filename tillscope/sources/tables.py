@@ -33,3 +33,8 @@ def read_purchases(spark: SparkSession, folder: str) -> DataFrame:
 def read_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered CSV files, one row per text line."""
     return read_table(spark, folder, "feed_lines")
+
+
+def read_resent_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV purchase files that the tills sent again, one row per text line."""
+    return read_table(spark, folder, "resent_lines")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.amounts import exact_sum, exact_total
 from tillscope.functions.dates import day_first_date, weekday_name
 from tillscope.operators.conform import conform_purchases
-from tillscope.operators.joins import shopper_ids
+from tillscope.operators.joins import inactive_customers, shopper_ids
 from tillscope.operators.spend import LOYALTY_THRESHOLD
 from tillscope.schemas import PURCHASE_COLUMNS, RAW_PURCHASE_COLUMNS, SHOPPER_COLUMNS
 from tillscope.streaming import sinks
@@ -319,3 +319,26 @@ def read_first_arrivals(spark: SparkSession, output: str) -> DataFrame:
     return log.groupBy("invoice_id").agg(first).select(
         *[F.col(f"_first.{c}").alias(c) if c != "invoice_id" else F.col(c) for c in RAW_PURCHASE_COLUMNS]
     )
+
+
+# Shoppers without a purchase ---------------------------------------------------
+
+
+def run_first_purchases(
+    spark: SparkSession, landing: str, output: str, checkpoint: str, files_per_trigger: int | None = None
+):
+    """Note each customer id as its first purchase arrives, so that it leaves the list of inactive shoppers.
+
+    The state has a row per customer id; equal ids are reduced within tasks
+    before they reach it.
+    """
+    nobody = spark.createDataFrame([], "customer_id string, first_arrival timestamp")
+    sinks.overwrite_batch(nobody, output, -1)
+    raw = purchase_stream(spark, landing, files_per_trigger)
+    arrived = raw.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.min("received_at").alias("first_arrival"))
+    return sinks.write_updates(arrived, output, checkpoint)
+
+
+def read_inactive_shoppers(spark: SparkSession, output: str, shoppers: DataFrame) -> DataFrame:
+    """The shopper rows of whom no purchase has arrived so far; everybody before the first one."""
+    return inactive_customers(shoppers, sinks.read_batches(spark, output))
