@@ -7,7 +7,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tillscope.operators.conform import conform_purchases
-from tillscope.operators.models import buyer_totals, customer_segments, loyalty_labels, predict_loyalty
+from tillscope.operators.models import buyer_totals, customer_segments, loyalty_calibration, loyalty_labels, predict_loyalty
 from tillscope.plans import jobs
 from tillscope.schemas import RAW_PURCHASES_SCHEMA, SHOPPERS_SCHEMA
 from tillscope.sources.tables import read_purchases, read_shoppers
@@ -95,3 +95,33 @@ def test_labels_need_agreeing_present_flags(spark):
     ]
     labels = {r["person_id"]: r["label"] for r in loyalty_labels(spark.createDataFrame(rows, SHOPPERS_SCHEMA)).collect()}
     assert labels == {"A": 1.0, "D": 0.0}
+
+
+def test_calibration_groups_are_even_and_rising(spark, sf001):
+    raw = read_shoppers(spark, sf001)
+    rows = jobs.loyalty_calibration_job(spark, sf001).orderBy("decile").collect()
+    n = loyalty_labels(raw).where("label IS NOT NULL").count()
+    sizes = [r.n_customers for r in rows]
+    assert [r.decile for r in rows] == list(range(1, 11)) and sum(sizes) == n
+    assert sizes == sorted(sizes, reverse=True) and sizes[0] - sizes[-1] <= 1
+    predicted = [r.mean_predicted for r in rows]
+    assert predicted == sorted(predicted) and 0 <= predicted[0] and predicted[-1] <= 1
+    share = lambda some: sum(r.n_customers * r.observed_rate for r in some) / sum(r.n_customers for r in some)
+    assert share(rows[7:]) - share(rows[:3]) >= 0.15
+
+
+@pytest.mark.parametrize("n", [0, 4, 10, 23])
+def test_calibration_of_few_shoppers(spark, n):
+    # Made-up scores; the label is true from the middle on.
+    shoppers = spark.createDataFrame([(f"P{i:02}", None, None, None, 1, None, i >= n / 2) for i in range(n)], SHOPPERS_SCHEMA)
+    scored = spark.createDataFrame([(f"P{i:02}", i // 3 / 10) for i in range(n)] + [("Q", 0.5)], "person_id string, loyal_probability double")
+    got = sorted((r.decile, r.n_customers, r.mean_predicted, r.observed_rate) for r in loyalty_calibration(shoppers, scored).collect())
+    at, expected = 0, []
+    for decile in range(1, 11):
+        size = n // 10 + (decile <= n % 10)
+        own = range(at, at + size)
+        if size:
+            expected.append((decile, size, sum(i // 3 / 10 for i in own) / size, sum(i >= n / 2 for i in own) / size))
+        at += size
+    assert [g[:2] for g in got] == [e[:2] for e in expected]
+    assert [x for g in got for x in g[2:]] == pytest.approx([x for e in expected for x in e[2:]])

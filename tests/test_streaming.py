@@ -269,3 +269,24 @@ def test_salted_join_equals_plain_join(spark, how):
     plain = r.join(s, r["k"] == s["key"], how)
     salted = streams.salted_join(r, s, "k", "key", how, hot_ids=("HOT",), salt_buckets=5)
     assert_same_rows(rows_of_spark(salted.select(*plain.columns)), rows_of_spark(plain))
+
+
+def test_inactive_shoppers_leave_as_their_first_purchase_arrives(spark, run_dir):
+    s = conform_shoppers(_shoppers(spark))
+    left = []
+
+    def run(landing):
+        streams.run_first_purchases(spark, landing, f"{run_dir}/out", f"{run_dir}/ckpt", 1)
+        left.append(sorted(r.person_id for r in streams.read_inactive_shoppers(spark, f"{run_dir}/out", s).collect()))
+
+    # An empty landing first: everybody is still on the list.
+    _land(spark, f"{run_dir}/landing", [], "none")
+    run(f"{run_dir}/landing")
+    _land(spark, f"{run_dir}/landing", WAVE_1[:3] + WAVE_1[5:7], "first")
+    run(f"{run_dir}/landing")
+    _run_waves(spark, run_dir, run)
+    assert left[0] == ["P00-0000001", "P00-0000002", "P00-0000002", "P00-0000003"]
+    assert left[1] == ["P00-0000002", "P00-0000002", "P00-0000003"]
+    assert left[2:] == [[]] * 4
+    expected = joins.inactive_customers(s, conform_purchases(_all(spark, (WAVE_1, WAVE_2, WAVE_3))))
+    assert expected.count() == 0
