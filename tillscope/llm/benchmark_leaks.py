@@ -21,7 +21,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.shingles import shingle_hashes, word_hashes
@@ -34,13 +35,19 @@ SKETCH = 32
 BLOCK_SHINGLES = 4_000_000
 
 #: Characters of scripts that put no spaces between words; each counts as a word.
-_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 _SCHEMA = "doc_id bigint, item_id bigint, n_shared bigint, n_item_shingles bigint, containment double"
 
 
 def _text(df: DataFrame, key: str) -> DataFrame:
-    spaced: Column = F.regexp_replace(F.col("text").cast("string"), _UNSPACED, " $0 ")
-    return df.select(F.col(key).cast("bigint").alias(key), spaced.alias("text")).where(F.col(key).isNotNull())
+    return df.select(F.col(key).cast("bigint").alias(key), F.col("text").cast("string").alias("text")).where(F.col(key).isNotNull())
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes, and where each text's words start and end."""
+    if pc.any(pc.match_substring_regex(texts, _UNSPACED)).as_py():
+        texts = pc.replace_substring_regex(texts, _UNSPACED, r" \1 ")
+    return word_hashes(texts, letters_only=True)
 
 
 class _Partition:
@@ -86,7 +93,7 @@ def _blocks(benchmark: DataFrame, words: int) -> Iterator[dict[int, list[_Partit
         return dict(out)
 
     for row in benchmark.toLocalIterator():
-        hashes, bounds = word_hashes(pa.array([row.text], pa.string()), letters_only=True)
+        hashes, bounds = _words(pa.array([row.text], pa.string()))
         if len(hashes):
             length = min(words, len(hashes))
             shingles = np.unique(shingle_hashes(hashes, bounds, length)[0])
@@ -122,7 +129,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, thres
 def _search(block: dict[int, list[_Partition]], threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, starts = word_hashes(batch["text"], letters_only=True)
+            hashes, starts = _words(batch["text"])
             rows = []
             for length, partitions in block.items():
                 shingles, bounds = shingle_hashes(hashes, starts, length)
