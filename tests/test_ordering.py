@@ -1,6 +1,8 @@
 """Per-customer numbering and running sums, including a customer that spans partitions."""
 
 import datetime as dt
+import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from tillscope.operators.ordering import (
     number_within_customer,
     purchase_sequence,
     running_spend_per_customer,
+    unusual_purchases,
 )
 from tillscope.plans import reference_sql as sql
 from tillscope.sources.tables import read_purchases
@@ -87,3 +90,18 @@ def test_hot_customer_spread_over_partitions(spark):
     assert [r.invoice_id for r in hot] == list(range(400))
     assert [r.running for r in hot] == [float(i) for i in range(1, 401)]
     assert out.where("customer_id = 'HOT'").select(F.spark_partition_id()).distinct().count() >= 1
+
+
+def test_unusual_purchases_like_brute_force(spark):
+    # Made-up purchases; one customer holds most of them.
+    rng = random.Random(12)
+    who = lambda: rng.choice(["hot"] * 20 + [f"c{i}" for i in range(40)] + [None])
+    rows = [(i, who(), float(rng.choice([5, 5, 6, 7, 8, 20, 45, -3, 0]))) for i in range(3_000)]
+    expected = []
+    for customer in {c for _, c, _ in rows if c}:
+        own = sorted(t for _, c, t in rows if c == customer and t > 0)
+        q1, q3 = own[math.ceil(0.25 * len(own)) - 1], own[math.ceil(0.75 * len(own)) - 1]
+        expected += [(i, c, t, q1, q3) for i, c, t in rows if c == customer and t > q3 + 3 * (q3 - q1)]
+    table = spark.createDataFrame(rows, "invoice_id bigint, customer_id string, total double")
+    assert expected and sorted(map(tuple, unusual_purchases(table, partitions=6).collect())) == sorted(expected)
+    assert unusual_purchases(table.where("invoice_id < 3")).collect() == []

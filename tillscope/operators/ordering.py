@@ -139,3 +139,23 @@ def days_between_purchases(purchases: DataFrame, parse=day_first_date) -> DataFr
         (F.datediff("_last", "_first") / (F.col("n_dates") - 1)).alias("mean_gap_days"),
         F.col("max_gap_days").cast("int"),
     )
+
+
+def unusual_purchases(purchases: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Purchases far above what the same customer usually spends, with the customer's quartiles.
+
+    ``purchases`` has one row per ``invoice_id``; those with a customer and a
+    total above 0 count.  ``q1`` and ``q3`` are the totals a quarter and three
+    quarters up the customer's ordered purchases, and a purchase is unusual
+    above ``q3 + 3 * (q3 - q1)``.  A customer with fewer than four has none.
+    """
+    rows = purchases.select("invoice_id", "customer_id", "total").where("customer_id IS NOT NULL AND total > 0")
+    ordered = number_within_customer(rows, order=("total", "invoice_id"), partitions=partitions)
+    sizes = ordered.groupBy("customer_id").agg(F.count("*").alias("n")).where("n >= 4")
+    # Rounded up, in whole numbers.
+    at = lambda quarters: F.col("seq") == F.floor((quarters * F.col("n") + 3) / 4)
+    quartiles = ordered.join(sizes, "customer_id").where(at(1) | at(3)).groupBy("customer_id").agg(
+        F.max(F.when(at(1), F.col("total"))).alias("q1"), F.max(F.when(at(3), F.col("total"))).alias("q3")
+    )
+    far = F.col("total") > F.col("q3") + 3 * (F.col("q3") - F.col("q1"))
+    return ordered.join(quartiles, "customer_id").where(far).select("invoice_id", "customer_id", "total", "q1", "q3")

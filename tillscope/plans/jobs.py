@@ -484,3 +484,10 @@ def product_line_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_id_matches_job(spark: SparkSession, folder: str) -> DataFrame:
     """Orphan customer ids traced to the shopper they were miswritten for."""
     return quality.orphan_id_matches(_purchases(spark, folder), _shoppers(spark, folder))
+
+
+def unusual_purchases_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Current purchases far above what the same customer usually spends."""
+    from tillscope.operators.ordering import unusual_purchases
+
+    return unusual_purchases(purchase_ledger_job(spark, folder))
