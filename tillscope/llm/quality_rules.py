@@ -99,18 +99,15 @@ def text_statistics(text: Column) -> Column:
     )
 
 
-def _distance(x: list[Column], centre: list[Column], cov: dict[tuple[int, int], Column]) -> tuple[Column, Column]:
-    """Squared Mahalanobis distance and the covariance's determinant, by Cholesky factors."""
-    factor: dict[tuple[int, int], Column] = {}
-    y: list[Column] = []
-    for i in range(len(x)):
-        for j in range(i + 1):
-            rest = reduce(lambda a, b: a - b, (factor[i, k] * factor[j, k] for k in range(j)), cov[i, j])
-            least = LEAST_SPREAD[_DIMENSIONS[i]] ** 2 / 4
-            factor[i, j] = F.sqrt(F.greatest(rest, F.lit(least))) if i == j else rest / factor[j, j]
-        y.append(reduce(lambda a, b: a - b, (factor[i, k] * y[k] for k in range(i)), x[i] - centre[i]) / factor[i, i])
-    determinant = reduce(lambda a, b: a * b, (factor[i, i] * factor[i, i] for i in range(len(x))))
-    return reduce(lambda a, b: a + b, (v * v for v in y)), determinant
+def _with_factors(estimates: DataFrame) -> DataFrame:
+    """``estimates`` with the Cholesky factors ``f`` of each group's covariance, and its ``determinant``."""
+    out = estimates
+    for i, j in _PAIRS:
+        rest = reduce(lambda a, b: a - b, (F.col(f"f{i}{k}") * F.col(f"f{j}{k}") for k in range(j)), F.col(f"c{i}{j}"))
+        least = LEAST_SPREAD[_DIMENSIONS[i]] ** 2 / 4
+        out = out.withColumn(f"f{i}{j}", F.sqrt(F.greatest(rest, F.lit(least))) if i == j else rest / F.col(f"f{j}{j}"))
+    squares = [F.col(f"f{i}{i}") * F.col(f"f{i}{i}") for i in range(len(_DIMENSIONS))]
+    return out.withColumn("determinant", reduce(lambda a, b: a * b, squares))
 
 
 def _small(table: DataFrame, groups: int) -> DataFrame:
@@ -119,12 +116,13 @@ def _small(table: DataFrame, groups: int) -> DataFrame:
 
 
 def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
-    """``rows`` with ``distance``; null where the group has no estimate."""
-    centre = [F.col(f"m{i}") for i in range(len(_DIMENSIONS))]
-    cov = {(i, j): F.col(f"c{i}{j}") for i, j in _PAIRS}
-    distance, _ = _distance([F.col(d) for d in _DIMENSIONS], centre, cov)
-    joined = rows.join(estimates, "group", "left").withColumn("distance", distance)
-    return joined.select(*rows.columns, "distance")
+    """``rows`` with ``distance``, the squared Mahalanobis distance; null where the group has no estimate."""
+    out = rows.join(estimates, "group", "left")
+    for i, d in enumerate(_DIMENSIONS):
+        rest = reduce(lambda a, b: a - b, (F.col(f"f{i}{k}") * F.col(f"y{k}") for k in range(i)), F.col(d) - F.col(f"m{i}"))
+        out = out.withColumn(f"y{i}", rest / F.col(f"f{i}{i}"))
+    distance = reduce(lambda a, b: a + b, (F.col(f"y{i}") * F.col(f"y{i}") for i in range(len(_DIMENSIONS))))
+    return out.select(*rows.columns, distance.alias("distance"))
 
 
 def _estimate(rows: DataFrame) -> DataFrame:
@@ -134,10 +132,7 @@ def _estimate(rows: DataFrame) -> DataFrame:
     covs = [
         (F.covar_pop(_DIMENSIONS[i], _DIMENSIONS[j]) + F.lit(least[i] if i == j else 0.0)).alias(f"c{i}{j}") for i, j in _PAIRS
     ]
-    out = rows.groupBy("group").agg(*means, *covs)
-    zero = [F.lit(0.0)] * len(_DIMENSIONS)
-    _, determinant = _distance(zero, zero, {(i, j): F.col(f"c{i}{j}") for i, j in _PAIRS})
-    return out.withColumn("determinant", determinant)
+    return _with_factors(rows.groupBy("group").agg(*means, *covs))
 
 
 def robust_estimates(rows: DataFrame) -> DataFrame:
@@ -145,7 +140,7 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     middle = rows.groupBy("group").agg(*(F.percentile_approx(d, 0.5).alias(f"m{i}") for i, d in enumerate(_DIMENSIONS)))
     spread = [F.lit(LEAST_SPREAD[d] ** 2) for d in _DIMENSIONS]
     start = middle.select("*", *((spread[i] if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i, j in _PAIRS))
-    best, falling = written(start.withColumn("determinant", F.lit(float("inf")))), True
+    best, falling = written(_with_factors(start).withColumn("determinant", F.lit(float("inf")))), True
     groups = best.count()
     while falling:
         measured = _with_distance(rows, _small(best, groups))
