@@ -7,7 +7,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tillscope.operators.conform import conform_purchases
-from tillscope.operators.models import buyer_totals, customer_segments, loyalty_calibration, loyalty_labels, predict_loyalty
+from tillscope.operators.models import buyer_totals, customer_segments, customer_segments_profile, loyalty_calibration, loyalty_labels, predict_loyalty
 from tillscope.plans import jobs
 from tillscope.schemas import RAW_PURCHASES_SCHEMA, SHOPPERS_SCHEMA
 from tillscope.sources.tables import read_purchases, read_shoppers
@@ -70,6 +70,15 @@ def test_segments_on_few_points(spark):
     assert got["P00-0000001"] == got["P00-0000002"]
 
 
+def test_profile_of_segments(spark):
+    # Made-up buyers: two in one segment, one with a refund only.
+    totals = spark.createDataFrame([("a", 1, 10.0), ("b", 3, 30.0), ("c", 1, -5.0)], "person_id string, n_purchases long, total_spend double")
+    segments = spark.createDataFrame([("a", 0), ("b", 0), ("c", 2)], "person_id string, segment int")
+    rows = sorted(tuple(r) for r in customer_segments_profile(segments, totals).collect())
+    assert rows[0] == pytest.approx((0, 2, 2.0, 20.0, (math.log(2) + math.log(4)) / 2, (math.log(11) + math.log(31)) / 2))
+    assert rows[1] == pytest.approx((2, 1, 1.0, -5.0, math.log(2), 0.0))
+
+
 @pytest.mark.parametrize("folder_name", ["sf001"])
 def test_loyalty_scores_every_id_out_of_fold(spark, request, folder_name):
     folder = request.getfixturevalue(folder_name)

@@ -259,6 +259,22 @@ def test_feed_files_load_like_the_batch_loader(spark, run_dir):
     assert loaded.count() == 3
 
 
+def test_rejected_lines_are_collected_once(spark, run_dir):
+    lines, landing = _feed_lines(spark), f"{run_dir}/landing"
+    run = lambda: feeds.run_rejected_lines(spark, landing, f"{run_dir}/out", f"{run_dir}/ckpt", files_per_trigger=1)
+    land = lambda rows: rows.coalesce(1).write.mode("append").parquet(landing)
+    land(lines.where("file_name LIKE 'shoppers%'"))
+    run()
+    land(lines.where("file_name LIKE 'purchases%'"))
+    run()
+    _forget_last_commit(f"{run_dir}/ckpt")
+    run()
+    rejected = sinks.read_batches(spark, f"{run_dir}/out").drop(sinks.BATCH_COLUMN)
+    expected = quarantine_feed_lines(lines).join(lines, ["file_name", "line_no"]).select("file_name", "line_no", "line", "reason")
+    assert_same_rows(rows_of_spark(rejected), rows_of_spark(expected))
+    assert {r.file_name[:5] for r in rejected.collect()} == {"shopp", "purch"}
+
+
 @pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(spark, how):
     # Made-up rows: one hot id with many rows, repeated side keys, nulls.

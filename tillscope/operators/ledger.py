@@ -10,7 +10,10 @@ same files, a job changes nothing.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.functions.amounts import decimal_sum
+from tillscope.functions.dates import day_first_date
 from tillscope.operators.conform import conform_purchases
+from tillscope.operators.joins import shopper_ids
 from tillscope.schemas import PURCHASE_COLUMNS, SHOPPER_COLUMNS
 
 
@@ -82,3 +85,41 @@ def feed_purchase_changes(delivered: DataFrame, purchases: DataFrame) -> DataFra
     ids = known.select(F.col("_p_invoice_id").alias("_known_id")).distinct()
     marked = differing.join(ids, F.col("invoice_id") == F.col("_known_id"), "left")
     return marked.select(*columns, F.when(F.col("_known_id").isNull(), "new").otherwise("changed").alias("status"))
+
+
+def account_for_purchases(received: DataFrame, rejected: DataFrame, current: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """What became of every purchase row received: rows and spend per ``source`` and ``outcome``.
+
+    ``received`` holds the readable rows with ``source`` (``purchases``,
+    ``feed_lines`` or ``resent_lines``), ``invoice_id`` and ``total``, and
+    ``rejected`` the ``source`` of each unreadable line.  ``current`` is the
+    :func:`purchase_ledger` made of them, ``shoppers`` the :func:`shopper_master`.
+    A row is ``rejected``, ``replaced`` by another row of its invoice, without a
+    shopper (``no_shopper``), without a sale date (``no_date``) or ``counted``.
+    """
+    # An invoice's current row comes from the last source that delivered it.
+    place = F.when(F.col("source") == "resent_lines", 2).when(F.col("source") == "feed_lines", 1)
+    sent = received.where(place.isNotNull()).groupBy("invoice_id").agg(F.max_by("source", place).alias("sent"))
+    rows = current.join(sent, "invoice_id", "left").select(
+        F.coalesce("sent", F.lit("purchases")).alias("source"),
+        "customer_id",
+        day_first_date("date").isNotNull().alias("dated"),
+        "total",
+    )
+    # A customer's rows shrink to a few before they meet the shoppers.
+    per_id = rows.groupBy("source", "customer_id", "dated").agg(F.count("*").alias("n"), decimal_sum("total").alias("spend"))
+    known = shopper_ids(shoppers).select(F.col("person_id").alias("customer_id"), F.lit(True).alias("known"))
+    outcome = F.when(F.col("known").isNull(), "no_shopper").when(~F.col("dated"), "no_date").otherwise("counted")
+    used = per_id.join(known, "customer_id", "left").groupBy("source", outcome.alias("outcome"))
+    used = used.agg(F.sum("n").alias("n"), decimal_sum("spend").alias("spend")).checkpoint()
+
+    # Sums are exact, so what was received less what is current was replaced.
+    everything = received.groupBy("source").agg(F.count("*").alias("n"), decimal_sum("total").alias("spend"))
+    rest = everything.union(used.select("source", -F.col("n"), -F.col("spend"))).groupBy("source")
+    replaced = rest.agg(F.sum("n").alias("n"), decimal_sum("spend").alias("spend")).where("n > 0")
+    lost = rejected.groupBy("source").agg(F.count("*").alias("n"))
+    every = (
+        used.unionByName(replaced.withColumn("outcome", F.lit("replaced")))
+        .unionByName(lost.withColumn("outcome", F.lit("rejected")), allowMissingColumns=True)
+    )
+    return every.select("source", "outcome", F.col("n").alias("n_rows"), F.col("spend").cast("double").alias("total_spend"))

@@ -150,6 +150,23 @@ def customer_segments(shoppers: DataFrame, purchases: DataFrame, k: int = SEGMEN
     return stable_kmeans(scaled, cols, k)
 
 
+def customer_segments_profile(segments: DataFrame, totals: DataFrame) -> DataFrame:
+    """Size, mean purchase count and mean spend of each segment, and its centre.
+
+    ``segments`` is the result of :func:`customer_segments`, ``totals`` that of
+    :func:`buyer_totals`.  The centre is the mean of the two features that the
+    segments were formed on, before they were standardised.
+    """
+    count, spend = F.col("n_purchases").cast("double"), F.col("total_spend")
+    return totals.join(segments, "person_id").groupBy("segment").agg(
+        F.count("*").alias("n_customers"),
+        F.avg(count).alias("mean_purchases"),
+        F.avg(spend).alias("mean_spend"),
+        F.avg(F.log1p(count)).alias("centre_purchases"),
+        F.avg(F.log1p(F.greatest(spend, F.lit(0.0)))).alias("centre_spend"),
+    )
+
+
 # Loyalty --------------------------------------------------------------------------
 
 

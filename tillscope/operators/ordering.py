@@ -86,6 +86,30 @@ def number_within_customer(
     return result.drop("_pid", "_pos", "_lseq", "_lrun", "_ocnt", "_osum")
 
 
+def running_greatest(rows: DataFrame, key: str, order: list[str], value: str, partitions: int | None = None) -> DataFrame:
+    """``rows`` with ``greatest``: the greatest ``value`` of the row's ``key`` up to and with the row in ``order``.
+
+    Nulls are passed over.  ``key`` is never null; it may be a struct.  Rows of
+    one key are spread over as many partitions as they need, as in
+    :func:`number_within_customer`.
+    """
+    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(n, key, *order).sortWithinPartitions(key, *order)
+    fixed = _checkpointed(ranged).withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_pos", F.monotonically_increasing_id()
+    )
+    own = F.max(value).over(Window.partitionBy("_pid", key).orderBy("_pos"))
+
+    # At most two rows per partition, as above.
+    chunks = fixed.groupBy("_pid", key).agg(F.max(value).alias("_top"))
+    ends = chunks.groupBy("_pid").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+    edges = chunks.join(ends, "_pid").where((F.col(key) == F.col("_first")) | (F.col(key) == F.col("_last")))
+    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = edges.select("_pid", key, F.max("_top").over(before).alias("_earlier"))
+    out = fixed.withColumn("_own", own).join(F.broadcast(carry), ["_pid", key], "left")
+    return out.withColumn("greatest", F.greatest("_own", "_earlier")).drop("_pid", "_pos", "_own", "_earlier")
+
+
 def _keyed(purchases: DataFrame, parse, extra=()) -> DataFrame:
     sale_at = sale_timestamp(parse("date"), "time", midnight_default=True)
     rows = purchases.select("invoice_id", "customer_id", "received_at", sale_at.alias("sale_at"), *extra)

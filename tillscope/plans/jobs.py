@@ -435,6 +435,28 @@ def predict_loyalty_job(spark: SparkSession, folder: str) -> DataFrame:
     return predict_loyalty(read_shoppers(spark, folder), _purchases(spark, folder))
 
 
+def customer_segments_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and means of each customer segment."""
+    from tillscope.operators.models import buyer_totals, customer_segments_profile
+
+    totals = buyer_totals(read_shoppers(spark, folder), _purchases(spark, folder))
+    return customer_segments_profile(customer_segments_job(spark, folder), totals)
+
+
+def forecast_daily_spend_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product line's expected spend for the next 28 days, and a test on the latest 28."""
+    from tillscope.operators.forecasts import forecast_daily_spend
+
+    return forecast_daily_spend(purchase_ledger_job(spark, folder))
+
+
+def predict_repurchase_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each customer buys again within 90 days, and a test on the latest 90."""
+    from tillscope.operators.forecasts import predict_repurchase
+
+    return predict_repurchase(read_shoppers(spark, folder), read_purchases(spark, folder))
+
+
 def loyalty_calibration_job(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted against observed loyalty rate per tenth of the labelled shoppers."""
     from tillscope.operators.models import loyalty_calibration
@@ -468,6 +490,27 @@ def feed_purchase_changes_job(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.feed_purchase_changes(feeds.load_invoices(lines), known)
 
 
+def refresh_customer_data_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Both tables updated, spend per weekday recomputed, and every purchase row received accounted for."""
+    from tillscope.plans.refresh import refresh_customer_data
+
+    return refresh_customer_data(spark, folder, shared_folder(spark))
+
+
+def shareable_shoppers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Current shoppers without ids, masked until more than five people share every combination."""
+    from tillscope.operators.sharing import shareable_shoppers
+
+    return shareable_shoppers(shopper_master_job(spark, folder))
+
+
+def refund_origins_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each refund with the sale that it most likely takes back."""
+    from tillscope.operators.refunds import refund_origins
+
+    return refund_origins(purchase_ledger_job(spark, folder))
+
+
 # Customers over time and baskets ---------------------------------------------------
 
 

@@ -75,7 +75,7 @@ def split_lines(feed_lines: DataFrame, prefix: str) -> tuple[DataFrame, DataFram
     and one row per data line with its cleaned ``text`` and raw field count.
     """
     files = feed_lines.where(F.col("file_name").startswith(prefix))
-    cleaned = files.select("file_name", "line_no", clean_line("line").alias("text"))
+    cleaned = files.select("file_name", "line_no", "line", clean_line("line").alias("text"))
     headers = cleaned.where(F.col("line_no") == 1).select(
         F.col("file_name").alias("_hfile"), _unquote_all(raw_fields(F.col("text"))).alias("names")
     )
@@ -96,7 +96,7 @@ def _bind(feed_lines: DataFrame, prefix: str, required: list[str]) -> DataFrame:
         .when(F.col("text") == "", F.lit(BLANK))
         .when(F.size(fields) != F.size(F.col("names")), F.lit(FIELD_COUNT))
     )
-    return joined.select("file_name", "line_no", "names", fields.alias("fields"), reason.alias("reason"))
+    return joined.select("file_name", "line_no", "line", "names", fields.alias("fields"), reason.alias("reason"))
 
 
 def field_by_name(name: str) -> Column:
@@ -117,12 +117,15 @@ def text_as(sql_type: str, text: Column) -> Column:
     return text
 
 
-def quarantine_feed_lines(feed_lines: DataFrame) -> DataFrame:
-    """Every rejected data line of shopper and purchase files, with its reason."""
+def quarantine_feed_lines(feed_lines: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Every rejected data line of shopper and purchase files, with its reason.
+
+    With ``keep=("line",)`` the line itself, as delivered, stands before the reason.
+    """
     shoppers = _bind(feed_lines, SHOPPER_PREFIX, list(SHOPPER_CSV_NAMES))
     purchases = _bind(feed_lines, PURCHASE_PREFIX, list(PURCHASE_CSV_NAMES))
     both = shoppers.unionByName(purchases)
-    return both.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
+    return both.where(F.col("reason").isNotNull()).select("file_name", "line_no", *keep, "reason")
 
 
 def load_shoppers_csv(feed_lines: DataFrame, keep: tuple = ()) -> DataFrame:

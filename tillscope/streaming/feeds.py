@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillscope.sources.csv_files import number_lines
 from tillscope.sources.feeds import PURCHASE_PREFIX, load_purchases_csv, quarantine_feed_lines
 from tillscope.streaming import sinks
-from tillscope.streaming.sources import feed_file_stream
+from tillscope.streaming.sources import feed_file_stream, feed_line_stream
 
 
 def purchase_file_batch(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -44,3 +44,17 @@ def run_purchase_files(
             placed.unpersist()
 
     return sinks.write_batches(feed_file_stream(spark, landing, files_per_trigger), handle, checkpoint)
+
+
+def run_rejected_lines(
+    spark: SparkSession, landing: str, output: str, checkpoint: str, files_per_trigger: int | None = None
+):
+    """Collect the rejected lines of arriving shopper and purchase files in ``output``, with their reasons.
+
+    ``landing`` is read with :func:`tillscope.streaming.sources.feed_line_stream`.
+    """
+
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        sinks.overwrite_batch(quarantine_feed_lines(lines, keep=("line",)), output, batch_id)
+
+    return sinks.write_batches(feed_line_stream(spark, landing, files_per_trigger), handle, checkpoint)

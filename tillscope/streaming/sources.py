@@ -9,7 +9,7 @@ taken oldest first.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.schemas import RAW_PURCHASES_SCHEMA
+from tillscope.schemas import FEED_LINES_SCHEMA, RAW_PURCHASES_SCHEMA
 from tillscope.sources.csv_files import placed_lines
 
 
@@ -32,3 +32,11 @@ def feed_file_stream(spark: SparkSession, landing: str, files_per_trigger: int |
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return placed_lines(reader.load(landing))
+
+
+def feed_line_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stored feed lines from Parquet files in ``landing``, each holding all lines of the deliveries in it."""
+    reader = spark.readStream.schema(FEED_LINES_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing)
