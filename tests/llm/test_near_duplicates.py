@@ -3,7 +3,10 @@
 import random
 import re
 
+import pyarrow as pa
+
 from tillscope.llm.near_duplicates import near_duplicates, rare_shingle_pairs
+from tillscope.llm.shingles import parts
 
 
 def brute_force(texts, size, percent):
@@ -61,3 +64,12 @@ def test_odd_documents(odd_docs, no_docs):
     assert got[8] == (1, 8, True) and got[9] == (1, 8, False)
     assert got[10][0] == 59_996 and got[None] == (96, None, True)
     assert near_duplicates(no_docs).collect() == []
+
+
+def test_parts_keep_all_rows_in_order_and_bound_their_text():
+    texts = ["a" * 7, None, "", "b" * 30, "é" * 3, "c", None, "d" * 9, "e" * 9]
+    batches = [pa.RecordBatch.from_pydict({"id": pa.array(range(len(t)), pa.int64()), "text": pa.array(t, pa.string())}) for t in (texts, [], [None])]
+    cut = list(parts(batches, most=10))
+    assert pa.Table.from_batches(cut).to_pylist() == pa.Table.from_batches(batches).to_pylist()
+    sizes = [[len((t or "").encode()) for t in part["text"].to_pylist()] for part in cut]
+    assert len(cut) > 5 and all(sum(s) - max(s, default=0) <= 10 for s in sizes)

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.llm.shingles import shingle_hashes, word_hashes
+from tillscope.llm.shingles import parts, shingle_hashes, word_hashes
 from tillscope.llm.storage import written
 
 #: Shingles that an item keeps in its sketch at least, on average.  With 80% of
@@ -128,7 +128,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, thres
 
 def _search(block: dict[int, list[_Partition]], threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             hashes, starts = _words(batch["text"])
             rows = []
             for length, partitions in block.items():

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.llm.components import connected_components, merged_components
-from tillscope.llm.shingles import mix, shingle_hashes, signatures, word_hashes
+from tillscope.llm.shingles import mix, parts, shingle_hashes, signatures, word_hashes
 from tillscope.llm.storage import stored, written
 
 TREES = 24
@@ -49,7 +49,7 @@ def _distinct(shingles: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
 
 def _fingerprints(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             shingles, bounds = shingle_hashes(*word_hashes(batch["text"]), words)
             sets = _distinct(shingles, bounds)
             values = iter(signatures(shingles, bounds, _SEEDS))
@@ -123,7 +123,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _shingle_sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             sets = _distinct(*shingle_hashes(*word_hashes(batch["text"]), words))
             offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
             values = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)

@@ -9,11 +9,16 @@ hashes in every task and on every machine.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text hashed at a time; bounds the working memory of a batch.
 BLOCK_BYTES = 1 << 20
+#: Bytes of text in a part of a batch, unless a single text has more.
+PART_BYTES = 4 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -24,6 +29,19 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _NO_LETTER = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
+def parts(batches: Iterable[pa.RecordBatch], most: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in order, in batches whose column ``text`` has about ``most`` bytes.
+
+    What is computed for all words of a batch takes many times the memory of
+    its text; long documents would otherwise fill a worker.
+    """
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(ends // most)) + 1
+        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+            yield batch.slice(start, end - start)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits (a bijection)."""
     x = x ^ (x >> np.uint64(30))
