@@ -7,6 +7,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tillscope.operators.conform import conform_purchases
+from tillscope.operators import models
 from tillscope.operators.models import buyer_totals, customer_segments, customer_segments_profile, loyalty_calibration, loyalty_labels, predict_loyalty
 from tillscope.plans import jobs
 from tillscope.schemas import RAW_PURCHASES_SCHEMA, SHOPPERS_SCHEMA
@@ -134,3 +135,22 @@ def test_calibration_of_few_shoppers(spark, n):
         at += size
     assert [g[:2] for g in got] == [e[:2] for e in expected]
     assert [x for g in got for x in g[2:]] == pytest.approx([x for e in expected for x in e[2:]])
+
+
+def test_buyer_totals_sum_days_on_more_tasks_as_purchases_grow(spark, monkeypatch, capsys):
+    """Repeated days, undated and unmatched purchases; the customers are made up for the test."""
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 20)
+    rows = [("A", float(i % 7) * 300, None if i % 3 else f"{1 + i % 5}/3/2020") for i in range(600)]
+    rows += [("B", 0.1, "2/3/2020"), ("B", 0.2, "9/3/2020"), ("C", 5.0, None), (None, 1.0, None), ("other", 1.0, None)]
+    purchases = spark.createDataFrame(rows, "customer_id string, total double, date string")
+    shoppers = spark.createDataFrame([("A",), ("A",), ("B",), ("C",), ("D",)], "person_id string")
+    totals = buyer_totals(shoppers, purchases)
+    hot = [total for who, total, _ in rows if who == "A"]
+    expected = {
+        ("A", 600, sum(hot), max(hot), sum(t > 1000 for t in hot), 5, 4),
+        ("B", 2, 0.3, 0.2, 0, 2, 7),
+        ("C", 1, 5.0, 5.0, 0, 0, None),
+    }
+    assert {tuple(r) for r in totals.collect()} == expected
+    totals.explain()
+    assert ", 31), REPARTITION_BY_NUM" in capsys.readouterr().out

@@ -10,6 +10,8 @@ executor costs only its own partitions.  Only model coefficients and
 cluster centres - a few numbers each - come back to the driver.
 """
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
@@ -18,11 +20,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.amounts import exact_sum
+from tillscope.functions.amounts import decimal_sum, exact_sum
 from tillscope.functions.dates import day_first_date
 from tillscope.operators.joins import shopper_ids
 from tillscope.operators.ordering import number_within_customer
 
+#: Purchase rows that one task sums per customer and day.
+ROWS_PER_TASK = 250_000
+#: Parts into which a customer's undated purchases are spread.
+UNDATED_PARTS = 64
+
 SEGMENTS = 4
 SEGMENT_SEED = 7
 
@@ -42,22 +49,36 @@ def buyer_totals(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
     purchases over 1000, distinct sale dates and the sale-date span in days.
 
     Purchases are conformed; each counts once however often its id repeats
-    among the shoppers.
+    among the shoppers.  They are summed per customer and day first, on tasks
+    of at most about ``ROWS_PER_TASK`` rows, so a task's memory does not grow with the
+    table.  The undated purchases of a frequent customer are spread as well.
     """
-    d = day_first_date("date")
-    per_id = (
-        purchases.where(F.col("customer_id").isNotNull())
-        .select("customer_id", "total", d.alias("_d"))
-        .groupBy("customer_id")
+    rows = purchases.where(F.col("customer_id").isNotNull()).select(
+        "customer_id", "total", day_first_date("date").alias("_d")
+    )
+    spread = F.when(F.col("_d").isNull(), F.pmod(F.xxhash64("total"), F.lit(UNDATED_PARTS))).otherwise(F.lit(0))
+    day = ["customer_id", "_d", "_part"]
+    cores = purchases.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(purchases.count() / ROWS_PER_TASK))
+    daily = (
+        rows.withColumn("_part", spread)
+        .repartition(tasks, *day)
+        .groupBy(*day)
         .agg(
-            F.count(F.lit(1)).alias("n_purchases"),
-            exact_sum("total").alias("total_spend"),
-            F.max("total").alias("max_total"),
-            F.count(F.when(F.col("total") > 1000, 1)).alias("n_over_1000"),
-            F.count_distinct("_d").alias("n_dates"),
-            F.datediff(F.max("_d"), F.min("_d")).alias("date_span"),
+            F.count(F.lit(1)).alias("_n"),
+            decimal_sum("total").alias("_spend"),
+            F.max("total").alias("_max"),
+            F.count(F.when(F.col("total") > 1000, 1)).alias("_over"),
         )
     )
+    per_id = daily.groupBy("customer_id").agg(
+        F.sum("_n").alias("n_purchases"),
+        exact_sum("_spend").alias("total_spend"),
+        F.max("_max").alias("max_total"),
+        F.sum("_over").alias("n_over_1000"),
+        F.count("_d").alias("n_dates"),
+        F.datediff(F.max("_d"), F.min("_d")).alias("date_span"),
+    )
     ids = shopper_ids(shoppers)
     return per_id.join(ids, per_id["customer_id"] == ids["person_id"], "left_semi").withColumnRenamed(
         "customer_id", "person_id"
