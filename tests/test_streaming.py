@@ -306,3 +306,13 @@ def test_inactive_shoppers_leave_as_their_first_purchase_arrives(spark, run_dir)
     assert left[2:] == [[]] * 4
     expected = joins.inactive_customers(s, conform_purchases(_all(spark, (WAVE_1, WAVE_2, WAVE_3))))
     assert expected.count() == 0
+
+
+@pytest.mark.parametrize("hot_ids", [(), ("P00-0000001",)])
+@pytest.mark.parametrize("job", [
+    streams.orphans,
+])
+def test_shoppers_do_not_pass_through_the_driver(spark, capsys, job, hot_ids):
+    job(_all(spark, (WAVE_1,)), conform_shoppers(_shoppers(spark)), hot_ids=hot_ids).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan

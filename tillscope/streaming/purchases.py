@@ -5,9 +5,9 @@ wires a landing folder, the transformation and an exactly-once sink
 together (see :mod:`tillscope.streaming.sinks`), and a reader for the
 job's current result.  Shoppers are a fixed table joined to the stream.
 
-Joins to shoppers are stream-static joins.  Spark broadcasts the shopper
-side when its measured size is under the broadcast limit and shuffles both
-sides otherwise.  A shuffle would send all rows of a very frequent customer
+Joins to shoppers are stream-static joins.  Both sides are shuffled: a
+broadcast would pass all shoppers through the driver again in every
+micro-batch.  A shuffle would send all rows of a very frequent customer
 id to one task of every micro-batch (adaptive execution does not split
 partitions of streaming queries), so ids known to be hot can be passed as
 ``hot_ids``: their rows are spread over ``salt_buckets`` tasks and only
@@ -58,7 +58,7 @@ def salted_join(
     rows of hot keys are copied, so the copy is bounded by the hot list.
     """
     if not hot_ids:
-        return rows.join(side, rows[rows_key] == side[side_key], how)
+        return rows.join(side.hint("merge"), rows[rows_key] == side[side_key], how)
     hot = list(hot_ids)
     salt = F.when(
         F.col(rows_key).isin(hot), F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salt_buckets))
@@ -69,7 +69,7 @@ def salted_join(
     )
     salted_side = side.withColumn("_side_salt", F.explode(copies))
     cond = (salted_rows[rows_key] == salted_side[side_key]) & (salted_rows["_salt"] == salted_side["_side_salt"])
-    return salted_rows.join(salted_side, cond, how).drop("_salt", "_side_salt")
+    return salted_rows.join(salted_side.hint("merge"), cond, how).drop("_salt", "_side_salt")
 
 
 # Row-by-row streams -------------------------------------------------------------
