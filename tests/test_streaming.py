@@ -316,3 +316,16 @@ def test_shoppers_do_not_pass_through_the_driver(spark, capsys, job, hot_ids):
     job(_all(spark, (WAVE_1,)), conform_shoppers(_shoppers(spark)), hot_ids=hot_ids).explain()
     plan = capsys.readouterr().out
     assert "Join" in plan and "Broadcast" not in plan
+
+
+@pytest.mark.parametrize("run", [
+    streams.run_first_arrivals,
+    streams.run_first_purchases,
+])
+def test_state_per_invoice_or_customer_is_kept_on_disk(spark, run_dir, run):
+    before = {key: spark.conf.get(key, None) for key in sinks.DISK_STATE}
+    _land(spark, f"{run_dir}/landing", WAVE_1, "first")
+    run(spark, f"{run_dir}/landing", f"{run_dir}/out", f"{run_dir}/ckpt")
+    with open(f"{run_dir}/ckpt/offsets/0") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+    assert {key: spark.conf.get(key, None) for key in sinks.DISK_STATE} == before

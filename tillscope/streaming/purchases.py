@@ -304,7 +304,7 @@ def run_first_arrivals(spark: SparkSession, landing: str, output: str, checkpoin
         sinks.overwrite_batch(_new_first_arrivals(rows), output, batch_id)
 
     stream = first_arrivals(purchase_stream(spark, landing, files_per_trigger))
-    return sinks.write_batches(stream, handle, checkpoint, "update")
+    return sinks.write_batches(stream, handle, checkpoint, "update", large_state=True)
 
 
 def read_first_arrivals(spark: SparkSession, output: str) -> DataFrame:
@@ -314,7 +314,7 @@ def read_first_arrivals(spark: SparkSession, output: str) -> DataFrame:
     that arrives after a later one is written again, and this reader keeps
     the least.
     """
-    log = sinks.read_batches(spark, output)
+    log = sinks.read_batches(spark, output).repartition("invoice_id")  # so that rows are sorted once only
     first = F.min(F.struct(*_ARRIVAL_ORDER)).alias("_first")
     return log.groupBy("invoice_id").agg(first).select(
         *[F.col(f"_first.{c}").alias(c) if c != "invoice_id" else F.col(c) for c in RAW_PURCHASE_COLUMNS]
@@ -336,7 +336,7 @@ def run_first_purchases(
     sinks.overwrite_batch(nobody, output, -1)
     raw = purchase_stream(spark, landing, files_per_trigger)
     arrived = raw.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.min("received_at").alias("first_arrival"))
-    return sinks.write_updates(arrived, output, checkpoint)
+    return sinks.write_updates(arrived, output, checkpoint, large_state=True)
 
 
 def read_inactive_shoppers(spark: SparkSession, output: str, shoppers: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ start is processed, in as many micro-batches as the source's limits allow,
 and the query stops.  A scheduler starts it again for the next files.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "batch_id"
 
+# State with a row per invoice or customer outgrows the executors' memory, so
+# it is kept on their disks; a micro-batch then stores its own changes only.
+_STATE = "spark.sql.streaming.stateStore"
+DISK_STATE = {
+    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Hold ``settings`` for the streaming queries started meanwhile, which keep them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
 
 def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
     if wait:
@@ -61,29 +85,35 @@ def write_batches(
     checkpoint: str,
     output_mode: str = "append",
     wait: bool = True,
+    large_state: bool = False,
 ) -> StreamingQuery:
     """Run ``handle(batch, batch_id)`` on every micro-batch of ``stream``.
 
     ``handle`` must be idempotent per batch id, as :func:`overwrite_batch` is.
+    ``large_state`` keeps the stream's state on disk instead of in memory; a
+    stream that goes on from a checkpoint keeps its state as it began.
     """
-    query = (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    with _settings(stream.sparkSession, DISK_STATE if large_state else {}):
+        query = writer.start()
     return _finish(query, wait)
 
 
-def write_updates(stream: DataFrame, output: str, checkpoint: str, wait: bool = True) -> StreamingQuery:
+def write_updates(
+    stream: DataFrame, output: str, checkpoint: str, wait: bool = True, large_state: bool = False
+) -> StreamingQuery:
     """Write the rows each micro-batch of an aggregating stream changed.
 
     Each batch's changed rows go to their own folder; :func:`latest_per_key`
     gives the current value of every key.
     """
     return write_batches(
-        stream, lambda rows, batch_id: overwrite_batch(rows, output, batch_id), checkpoint, "update", wait
+        stream, lambda rows, batch_id: overwrite_batch(rows, output, batch_id), checkpoint, "update", wait, large_state
     )
 
 
