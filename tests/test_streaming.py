@@ -311,6 +311,7 @@ def test_inactive_shoppers_leave_as_their_first_purchase_arrives(spark, run_dir)
 @pytest.mark.parametrize("hot_ids", [(), ("P00-0000001",)])
 @pytest.mark.parametrize("job", [
     streams.orphans,
+    streams.weekday_spend,
 ])
 def test_shoppers_do_not_pass_through_the_driver(spark, capsys, job, hot_ids):
     job(_all(spark, (WAVE_1,)), conform_shoppers(_shoppers(spark)), hot_ids=hot_ids).explain()
