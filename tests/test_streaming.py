@@ -322,6 +322,7 @@ def test_shoppers_do_not_pass_through_the_driver(spark, capsys, job, hot_ids):
 @pytest.mark.parametrize("run", [
     streams.run_first_arrivals,
     streams.run_first_purchases,
+    lambda spark, landing, *folders: streams.run_customer_spend(spark, landing, _shoppers(spark), *folders),
 ])
 def test_state_per_invoice_or_customer_is_kept_on_disk(spark, run_dir, run):
     before = {key: spark.conf.get(key, None) for key in sinks.DISK_STATE}

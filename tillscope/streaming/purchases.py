@@ -232,11 +232,11 @@ def run_customer_spend(
     ids = shopper_ids(shoppers)
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        known = rows.join(ids, rows["customer_id"] == ids["person_id"], "left_semi")
+        known = rows.join(ids.hint("merge"), rows["customer_id"] == ids["person_id"], "left_semi")
         sinks.overwrite_batch(known.withColumnRenamed("customer_id", "person_id"), output, batch_id)
 
     stream = customer_spend(purchase_stream(spark, landing, files_per_trigger))
-    return sinks.write_batches(stream, handle, checkpoint, "update")
+    return sinks.write_batches(stream, handle, checkpoint, "update", large_state=True)
 
 
 DAY_COLUMNS = ["sale_date", "n_rows", "total_spend", "n_late"]
