@@ -312,6 +312,7 @@ def test_inactive_shoppers_leave_as_their_first_purchase_arrives(spark, run_dir)
 @pytest.mark.parametrize("job", [
     streams.orphans,
     streams.weekday_spend,
+    streams.loyalty_flags,
 ])
 def test_shoppers_do_not_pass_through_the_driver(spark, capsys, job, hot_ids):
     job(_all(spark, (WAVE_1,)), conform_shoppers(_shoppers(spark)), hot_ids=hot_ids).explain()
