@@ -154,3 +154,15 @@ def test_buyer_totals_sum_days_on_more_tasks_as_purchases_grow(spark, monkeypatc
     assert {tuple(r) for r in totals.collect()} == expected
     totals.explain()
     assert ", 31), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_loyalty_features_are_joined_on_more_tasks_as_shoppers_grow(spark, monkeypatch, capsys):
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 20)
+    people = [(f"C{i}", "NSW", "credit", "F", 30) for i in range(600)]
+    shoppers = spark.createDataFrame(people, "person_id string, state string, account_type string, gender string, age int")
+    purchases = spark.createDataFrame([("C1", 5.0, "2/3/2020")], "customer_id string, total double, date string")
+    features = models.loyalty_features(shoppers, purchases)
+    assert features.count() == 600
+    features.explain()
+    plan = capsys.readouterr().out
+    assert ", 30), REPARTITION_BY_NUM" in plan

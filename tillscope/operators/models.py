@@ -25,7 +25,7 @@ from tillscope.functions.dates import day_first_date
 from tillscope.operators.joins import shopper_ids
 from tillscope.operators.ordering import number_within_customer
 
-#: Purchase rows that one task sums per customer and day.
+#: Rows that one task sums or joins: purchases, or shoppers.
 ROWS_PER_TASK = 250_000
 #: Parts into which a customer's undated purchases are spread.
 UNDATED_PARTS = 64
@@ -44,6 +44,11 @@ def _reliable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _tasks(rows: DataFrame) -> int:
+    """So many tasks that each has about ``ROWS_PER_TASK`` of ``rows`` at most."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_TASK))
+
+
 def buyer_totals(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per distinct shopper id with purchases: count, exact spend, largest total,
     purchases over 1000, distinct sale dates and the sale-date span in days.
@@ -58,8 +63,7 @@ def buyer_totals(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
     )
     spread = F.when(F.col("_d").isNull(), F.pmod(F.xxhash64("total"), F.lit(UNDATED_PARTS))).otherwise(F.lit(0))
     day = ["customer_id", "_d", "_part"]
-    cores = purchases.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(purchases.count() / ROWS_PER_TASK))
+    tasks = _tasks(purchases)
     daily = (
         rows.withColumn("_part", spread)
         .repartition(tasks, *day)
@@ -71,7 +75,7 @@ def buyer_totals(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
             F.count(F.when(F.col("total") > 1000, 1)).alias("_over"),
         )
     )
-    per_id = daily.groupBy("customer_id").agg(
+    per_id = daily.repartition(tasks, "customer_id").groupBy("customer_id").agg(
         F.sum("_n").alias("n_purchases"),
         exact_sum("_spend").alias("total_spend"),
         F.max("_max").alias("max_total"),
@@ -213,7 +217,8 @@ def loyalty_features(raw_shoppers: DataFrame, purchases: DataFrame) -> DataFrame
     Ids without purchases get zero counts.  Profile text is trimmed and
     lowercased; a missing or impossible age counts as unknown (0).
     """
-    profile = raw_shoppers.groupBy("person_id").agg(
+    # The joins below keep this number of tasks.
+    profile = raw_shoppers.repartition(_tasks(raw_shoppers), "person_id").groupBy("person_id").agg(
         F.max(F.when(F.col("age").between(1, 110), F.col("age"))).alias("age"),
         F.min(_norm_text("state")).alias("state"),
         F.min(_norm_text("account_type")).alias("account_type"),
