@@ -72,7 +72,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The ids of each document's SentencePiece pieces, as ``(doc_id, ids)``; none for an empty or missing text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode_documents(docs.select("doc_id", "text"), model).select("doc_id", "ids")
+    # The executors still hold memory of the stages before, so few words are remembered.
+    return encode_documents(docs.select("doc_id", "text"), model, remembered=100_000).select("doc_id", "ids")
 
 
 STAGES = [

@@ -75,6 +75,15 @@ def test_pieces_like_the_sentencepiece_library(spark, odd_docs, no_docs, tokeniz
     assert encode_documents(no_docs, file).collect() == round_trip_digests(no_docs, file).collect() == []
 
 
+def test_pieces_with_few_remembered_words(odd_docs, tokenizers):
+    file = f"{tokenizers}/piece_bpe_32k.model"
+    codec, library = PieceCodec(open(file, "rb").read(), remembered=50), sentencepiece.SentencePieceProcessor(model_file=file)
+    for text in random_texts(200):
+        assert codec.encode(text) == library.encode(text)
+    encode = lambda **few: sorted(map(str, encode_documents(odd_docs, file, **few).select("doc_id", "ids").collect()))
+    assert encode(remembered=50) == encode()
+
+
 def greedy(word, starting, continuing):
     at = n = 0
     while at < len(word):

@@ -12,6 +12,7 @@ the walk linear.
 
 from __future__ import annotations
 
+import ctypes
 import functools
 import hashlib
 from array import array
@@ -28,6 +29,8 @@ from tillscope.llm.word_cache import WordCache
 
 #: Stands for a space inside pieces.
 SPACE = "▁"
+#: Words, and as many parts of words, whose pieces a worker remembers.
+WORDS = 500_000
 _SEGMENT = regex.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -37,7 +40,7 @@ class PieceCodec:
     #: Remembered checks of adjacent pieces.
     CHECKS = 1_000_000
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, remembered: int = WORDS):
         self._library = sentencepiece.SentencePieceProcessor()
         self._library.LoadFromSerializedProto(model)
         sp = self._library
@@ -57,8 +60,8 @@ class PieceCodec:
         # No merge joins two characters that stand side by side in no piece.
         self._joined = {piece[i : i + 2] for piece in self._ids for i in range(len(piece) - 1)}
         self._by_word = not any(pair[1] == SPACE != pair[0] for pair in self._joined)
-        self._words: WordCache[str, bytes] = WordCache(lambda words: self._encoded([SPACE + w for w in words]))
-        self._parts: WordCache[str, bytes] = WordCache(lambda parts: list(map(self._segment, parts)))
+        self._words: WordCache[str, bytes] = WordCache(lambda words: self._encoded([SPACE + w for w in words]), remembered)
+        self._parts: WordCache[str, bytes] = WordCache(lambda parts: list(map(self._segment, parts)), remembered)
 
     def encode(self, text: str) -> list[int]:
         """The ids of the text's pieces, without begin or end ids."""
@@ -160,23 +163,33 @@ class PieceCodec:
 
 
 @functools.lru_cache(maxsize=1)
-def _codec(model: bytes) -> PieceCodec:
+def _codec(model: bytes, remembered: int = WORDS) -> PieceCodec:
     """One codec per Python worker, with its caches."""
-    return PieceCodec(model)
+    _return_freed_memory()
+    return PieceCodec(model, remembered)
 
 
-def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
+def _return_freed_memory() -> None:
+    """Give the system back what earlier tasks of this worker have freed, which the C library holds otherwise."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
+def encode_documents(docs: DataFrame, model_file: str, remembered: int = WORDS) -> DataFrame:
     """``docs`` with ``ids array<int>``, the piece ids of each whole ``text``.
 
     Null and empty texts have no ids.  All other columns stay; an existing
-    column ``ids`` is replaced.
+    column ``ids`` is replaced.  Each worker remembers the pieces of up to
+    ``remembered`` words and as many parts of words; fewer take less memory
+    and more time, and the ids are the same.
     """
     model = docs.sparkSession.sparkContext.broadcast(_read(model_file))
     docs = docs.drop("ids")
     schema = ", ".join([*(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in docs.schema), "ids array<int>"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(model.value)
+        codec = _codec(model.value, remembered)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
